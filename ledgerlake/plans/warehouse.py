@@ -302,13 +302,13 @@ class Warehouse:
 
     def facts(self) -> DataFrame:
         path = self.path("fact", "orders")
-        if not storage.exists(self.spark, f"{path}/_SUCCESS"):
+        if not storage.list_names(self.spark, path):
             return self.spark.createDataFrame([], FACT_SCHEMA)
         return self.spark.read.parquet(path).select(*FACT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         path = self.path("rejects", "orders")
-        if not storage.exists(self.spark, f"{path}/_SUCCESS"):
+        if not storage.list_names(self.spark, path):
             return self.spark.createDataFrame([], "order_date date, customer_name string, city_name string, "
                                               "item_name string, supplier_name string, logon_name string, "
                                               "quantity int, reason string")
