@@ -11,9 +11,9 @@ computed at once:
   (gaps-and-islands with a window over the key's few source versions);
 * a version starting at load i starts on load date ``d_i`` and, unless it reaches the last
   load, ends the day before the load date that first misses it;
-* surrogate keys numbered by (start load, business key) are exactly the keys the sequential
-  loads hand out, since each load numbers its new versions by business key after the
-  largest existing key.
+* surrogate keys numbered by start load, then as :func:`assign_surrogate_keys` orders a
+  batch, are exactly the keys the sequential loads hand out, since each load numbers its new
+  versions that way after the largest existing key.
 
 The load index of a moment is found with an equi-join to a calendar of the schedule's span
 (one row per day), so what is broadcast is bounded by the schedule, not by the data.
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import text_key
 from ledgerlake.operators.keys import assign_surrogate_keys
+from ledgerlake.operators.quality import guard
 from ledgerlake.operators.scd import MergeError
 
 
@@ -47,6 +48,7 @@ class Schedule:
         self.spark = spark
         self.loads = loads
         self.n = len(loads)
+        self._calendar: DataFrame | None = None
 
     @property
     def first_day(self) -> dt.date:
@@ -58,6 +60,11 @@ class Schedule:
 
     def calendar(self) -> DataFrame:
         """Per day of the span: snapshots on earlier days, and the snapshot on that day if any."""
+        if self._calendar is None:
+            self._calendar = self._build_calendar()
+        return self._calendar
+
+    def _build_calendar(self) -> DataFrame:
         snaps = {s.date(): s for s, _ in self.loads}
         rows, before, d = [], 0, self.first_day
         while d <= self.last_day:
@@ -98,7 +105,7 @@ def scd2_history(
 
     ``rows`` are source versions: ``name_col``, the ``tracked`` values and ``valid_from`` /
     ``valid_to``. Names are stored without trailing spaces; a version keeps the values it was
-    opened with. Raises :class:`MergeError` if one load would stage a business key twice.
+    opened with. The job fails if one load would stage a business key twice.
     """
     cols = [key_col, name_col, *tracked, "start_date", "end_date"]
     src = rows.select(F.rtrim(F.col(name_col)).alias(name_col), *tracked, "valid_from", "valid_to")
@@ -133,8 +140,7 @@ def scd2_history(
         "__new_run", F.when(F.col("__prev_last").isNull(), 1)
         .when((F.col("__prev_last") == F.col("__first")) & same_vals, 0).otherwise(1)
     )
-    if not marked.filter(F.col("__prev_last") > F.col("__first")).isEmpty():
-        raise MergeError(f"a load would stage a {name_col} more than once")
+    marked = guard(marked, F.col("__prev_last") > F.col("__first"), f"a load would stage a {name_col} twice", "__first")
     runs = marked.withColumn(
         "__run", F.sum("__new_run").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
@@ -154,8 +160,61 @@ def scd2_history(
 
     carried_on = dated.filter(F.col("__key").isNotNull()).select(F.col("__key").alias(key_col), name_col, *tracked, "start_date", "end_date")
     fresh = dated.filter(F.col("__key").isNull()).drop("__key")
-    keyed = assign_surrogate_keys(fresh, ["start_date", "__bk"], key_col, start_after=top).select(*cols)
+    keyed = assign_surrogate_keys(fresh, ["__bk"], key_col, start_after=top, batch=["start_date"]).select(*cols)
     out = carried_on.unionByName(keyed)
     if closed is not None:
         out = closed.unionByName(out)
     return out.select(*cols)
+
+
+def scd1_history(
+    rows: DataFrame,
+    schedule: Schedule,
+    *,
+    key_col: str,
+    business_key: Sequence[str],
+    overwrite: Sequence[str],
+    state: DataFrame | None = None,
+) -> DataFrame:
+    """The Type 1 dimension after applying every load of ``schedule`` in order.
+
+    A business key (NULL-safe, ignoring case and trailing spaces; rows whose first key column is
+    NULL are skipped) is added at the first load that stages it, numbered by (load, key) after
+    the largest existing key, as the sequential loads number it. Names show the smallest
+    spelling ever staged; ``overwrite`` columns hold the largest value staged at the last load
+    that staged the key. Keys never staged keep their stored row.
+    """
+    bk = [f"__bk{i}" for i in range(len(business_key))]
+    src = rows.filter(F.col(business_key[0]).isNotNull()).select(*business_key, *overwrite, "valid_from", "valid_to")
+    src = schedule.count_before(src, "valid_from", "__first")
+    src = schedule.count_before(src, "valid_to", "__last")
+    src = src.filter(F.col("__last") > F.col("__first")).select(
+        "*", *[text_key(c).alias(b) for c, b in zip(business_key, bk)]
+    )
+    w = Window.partitionBy(*bk)
+    src = src.withColumn("__final", F.max("__last").over(w))
+    staged = src.groupBy(*bk).agg(
+        F.min("__first").alias("__first"),
+        *[F.min(c).alias(c) for c in business_key],
+        *[F.max(F.when(F.col("__last") == F.col("__final"), F.col(c))).alias(c) for c in overwrite],
+    )
+    if state is None:
+        return assign_surrogate_keys(staged, bk, key_col, batch=["__first"]).select(key_col, *business_key, *overwrite)
+
+    top = int(state.agg(F.max(key_col)).first()[0] or 0)
+    st = state.select(key_col, *[F.col(c).alias(f"__old_{c}") for c in [*business_key, *overwrite]],
+                      *[text_key(c).alias(f"__o{b}") for c, b in zip(business_key, bk)])
+    cond = F.lit(True)
+    for b in bk:
+        cond = cond & st[f"__o{b}"].eqNullSafe(staged[b])
+    j = st.join(staged, cond, "full")
+    known = j.filter(F.col(key_col).isNotNull()).select(
+        key_col,
+        *[F.least(F.col(f"__old_{c}"), F.col(c)).alias(c) for c in business_key],
+        *[F.when(F.col("__first").isNotNull(), F.col(c)).otherwise(F.col(f"__old_{c}")).alias(c) for c in overwrite],
+    )
+    fresh = j.filter(F.col(key_col).isNull()).select("__first", *bk, *business_key, *overwrite)
+    keyed = assign_surrogate_keys(fresh, bk, key_col, start_after=top, batch=["__first"]).select(
+        key_col, *business_key, *overwrite
+    )
+    return known.unionByName(keyed)

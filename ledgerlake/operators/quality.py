@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import trimmed_length
@@ -90,6 +90,23 @@ def column_violations(df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def guard(df: DataFrame, bad: Column, message: str, carrier: str) -> DataFrame:
+    """The same rows, but any job that evaluates a row where ``bad`` holds fails with ``message``.
+
+    The check rides inside the plan that writes the rows (through the ``carrier`` column), so
+    it costs no job of its own, and a failing write never commits.
+    """
+    dtype = df.schema[carrier].dataType
+    return df.withColumn(carrier, F.when(bad, F.raise_error(F.lit(message)).cast(dtype)).otherwise(F.col(carrier)))
+
+
+def guard_unique(df: DataFrame, keys: Sequence[str], message: str) -> DataFrame:
+    """Fail the writing job when a key is NULL or held by more than one row."""
+    counted = df.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return guard(counted, (F.col("__key_rows") > 1) | any_null, message, keys[0]).drop("__key_rows")
+
+
 def require_no_rows(findings: DataFrame, what: str) -> None:
     if not findings.isEmpty():
         raise QualityError(f"{what}: {findings.limit(5).collect()}")

@@ -163,32 +163,43 @@ def orders_extract(src: Tables, order_date: dt.date) -> DataFrame:
     """One day's order lines with customer, delivery geography, item, the item's supplier and
     the salesperson's logon, each looked up as of the day's last instant; an order without
     lines gives one row with NULL line columns, and unmatched lookups give NULLs."""
-    at = end_of_day(order_date)
-    orders = src.sales_orders.filter(F.col("order_date") == F.lit(order_date)).select(
-        "order_id", "order_date", "customer_id", "salesperson_person_id"
+    orders = src.sales_orders.filter(F.col("order_date") == F.lit(as_date(order_date)))
+    return stage_orders(src, orders)
+
+
+def stage_orders(src: Tables, orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """Staged rows for the given orders (any number of dates): every master is looked up as of
+    the last instant of the row's own order date, by an equi-join on its id with a range
+    residual on validity. A master has few versions per id, so the join fan-out is bounded."""
+    o = orders.select("order_id", "order_date", "customer_id", "salesperson_person_id", order_end_of_day().alias("__t"))
+    lines = (lines if lines is not None else src.order_lines).select(
+        "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate"
     )
-    lines = src.order_lines.select("order_id", "stock_item_id", "quantity", "unit_price", "tax_rate")
-    cust = valid_at(src.customers, at).select("customer_id", "customer_name", "delivery_city_id")
+
+    def as_of(versions: DataFrame, id_col: str, cols: list[Column], left: DataFrame, left_id: str) -> DataFrame:
+        v = versions.select(F.col(id_col).alias(f"__{id_col}"), F.col("valid_from").alias("__vf"),
+                            F.col("valid_to").alias("__vt"), *cols)
+        cond = (left[left_id] == v[f"__{id_col}"]) & (v["__vf"] <= left["__t"]) & (left["__t"] < v["__vt"])
+        return left.join(v, cond, "left").drop(f"__{id_col}", "__vf", "__vt")
+
+    staged = o.join(lines, "order_id", "left")
+    staged = as_of(src.customers, "customer_id", [F.col("customer_name"), F.col("delivery_city_id").alias("__city_id")],
+                   staged, "customer_id")
     geo = src.cities.select(
-        F.col("city_id").alias("delivery_city_id"),
-        "city_name",
-        F.col("state_province_name").alias("province_name"),
-        "country_name",
-    )
-    items = valid_at(src.stock_items, at).select(
-        "stock_item_id", F.col("stock_item_name").alias("item_name"), F.col("supplier_id").alias("item_supplier_id")
+        F.col("city_id").alias("__city_id"), "city_name", F.col("state_province_name").alias("province_name"), "country_name",
     )
-    sups = valid_at(src.suppliers, at).select(F.col("supplier_id").alias("item_supplier_id"), "supplier_name")
+    staged = staged.join(geo, "__city_id", "left")
+    staged = as_of(src.stock_items, "stock_item_id",
+                   [F.col("stock_item_name").alias("item_name"), F.col("supplier_id").alias("__item_supplier")],
+                   staged, "stock_item_id")
+    staged = as_of(src.suppliers, "supplier_id", [F.col("supplier_name")], staged, "__item_supplier")
     logons = src.people.select(F.col("person_id").alias("salesperson_person_id"), "logon_name")
-    return (
-        orders.join(lines, "order_id", "left")
-        .join(cust, "customer_id", "left")
-        .join(geo, "delivery_city_id", "left")
-        .join(items, "stock_item_id", "left")
-        .join(sups, "item_supplier_id", "left")
-        .join(logons, "salesperson_person_id", "left")
-        .select(*ORDER_STAGE_COLUMNS)
-    )
+    return staged.join(logons, "salesperson_person_id", "left").select(*ORDER_STAGE_COLUMNS)
+
+
+def order_end_of_day() -> Column:
+    """Each order date's last instant (23:59:59.999999) as timestamp_ntz."""
+    return F.to_timestamp_ntz(F.concat(F.col("order_date").cast("string"), F.lit(" 23:59:59.999999")))
 
 
 def city_stage(customer_stage: DataFrame) -> DataFrame:
@@ -329,21 +340,17 @@ class Warehouse:
     def load_dimension(self, spec: Dimension, preload: DataFrame) -> DataFrame:
         """Publish a preload by surrogate key, all or nothing; returns the published dimension.
 
-        Keys (and, for salespeople, logons) must be non-NULL and unique in the preload and in
-        the result; otherwise nothing is written and the previous version stays current.
+        Keys (and, for salespeople, logons) must be non-NULL and unique in the result; the check
+        runs inside the writing job, so on failure nothing is committed and the previous version
+        stays current.
         """
-        quality.require_no_rows(
-            quality.primary_key_violations(preload, spec.name, [spec.key_col]), f"{spec.name} preload keys"
-        )
         published = upsert_by_key(self.dim(spec.name), preload.select(*spec.columns), [spec.key_col])
-        quality.require_no_rows(
-            quality.primary_key_violations(published, spec.name, [spec.key_col]), f"{spec.name} keys"
-        )
+        published = quality.guard_unique(published, [spec.key_col], f"{spec.name}: NULL or repeated {spec.key_col}")
         for col in spec.unique_also:
-            quality.require_no_rows(
-                quality.primary_key_violations(published.select(text_key(col).alias(col)), spec.name, [col]),
-                f"{spec.name} {col}",
-            )
+            published = quality.guard(
+                published.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(text_key(col)))),
+                (F.col("__n") > 1) | F.col(col).isNull(), f"{spec.name}: NULL or repeated {col}", spec.key_col,
+            ).drop("__n")
         return storage.replace(published, self.path("dim", spec.name), _struct(self.spark, spec.schema))
 
     def merge_and_load(self, spec: Dimension, stage: DataFrame, as_of: dt.date) -> DataFrame:
@@ -372,14 +379,15 @@ class Warehouse:
         Every key must match its dimension and the date key a calendar row, else nothing is written.
         """
         quality.require_no_rows(self.fact_orphans(facts), "fact keys without dimension rows")
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         if rejects is not None:
             (
-                rejects.select(*REJECT_COLUMNS).repartition("order_date").write.mode("overwrite")
+                rejects.select(*REJECT_COLUMNS).repartition(n, "order_date").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
                 .parquet(self.path("rejects", "orders"))
             )
         (
-            facts.select(*FACT_COLUMNS).repartition("date_key").write.mode("overwrite")
+            facts.select(*FACT_COLUMNS).repartition(n, "date_key").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
             .parquet(self.path("fact", "orders"))
         )
@@ -399,12 +407,20 @@ class Warehouse:
         )
 
     # progress ---------------------------------------------------------------
-    def mark_done(self, day: dt.date) -> None:
-        storage.write_text(self.spark, f"{self.path('progress', 'orders')}/{as_date(day).isoformat()}", "done")
+    def mark_done(self, *days: dt.date) -> None:
+        """Record completed order dates (one small file per call, listing its dates)."""
+        if days:
+            text = "\n".join(as_date(d).isoformat() for d in days)
+            storage.write_text(self.spark, f"{self.path('progress', 'orders')}/{as_date(max(days)).isoformat()}", text)
 
     def done_dates(self) -> list[dt.date]:
-        return sorted(dt.date.fromisoformat(n) for n in storage.list_names(self.spark, self.path("progress", "orders"))
-                      if len(n) == 10 and n[4] == "-")
+        folder = self.path("progress", "orders")
+        out = set()
+        for name in storage.list_names(self.spark, folder):
+            if len(name) == 10 and name[4] == "-":
+                text = storage.read_text(self.spark, f"{folder}/{name}") or ""
+                out.update(dt.date.fromisoformat(x) for x in text.split() if x)
+        return sorted(out)
 
 
 def _struct(spark: SparkSession, schema: str):
@@ -414,22 +430,30 @@ def _struct(spark: SparkSession, schema: str):
 # ------------------------------------------------------------------ fact build
 
 
-def _lookup(dim: DataFrame, key_col: str, keys: dict[str, Column], current_only: bool) -> DataFrame:
-    """Business key -> surrogate key, only where exactly one dimension row matches."""
-    if current_only:
-        dim = dim.filter(F.col("end_date").isNull())
-    return dim.groupBy(*[v.alias(k) for k, v in keys.items()]).agg(
-        F.when(F.count(F.lit(1)) == 1, F.min(key_col)).alias(key_col)
+def _versioned_lookup(staged: DataFrame, dim: DataFrame, key_col: str, name_col: str, bk: str) -> DataFrame:
+    """Add ``key_col`` of the version of ``bk`` that was current when the row's date was loaded.
+
+    A date D is loaded with load date D+1, so its current version started on or before D+1 and
+    had not ended before D+1. Versions of one name never overlap, so at most one matches; the
+    dimension side is small per name, and the join is an equi-join with a range residual.
+    """
+    d = dim.select(text_key(name_col).alias("__dk"), F.col(key_col), F.col("start_date").alias("__s"),
+                   F.col("end_date").alias("__e"))
+    cond = (
+        (staged[bk] == d["__dk"]) & (d["__s"] <= staged["__as_of"])
+        & (d["__e"].isNull() | (d["__e"] >= staged["__as_of"]))
     )
+    return staged.join(d, cond, "left").drop("__dk", "__s", "__e")
 
 
 def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Resolve a day's staged order rows to facts; the rest become rejects with the first reason.
-
-    Each staged row yields exactly one fact or one reject, so facts plus rejects equal the stage.
+    """Resolve staged order rows (of one or many dates) to facts; the rest become rejects with
+    the first failing reason. Each staged row yields exactly one fact or one reject, so facts
+    plus rejects equal the stage.
     """
     s = stage.select(
         *ORDER_STAGE_COLUMNS,
+        F.date_add("order_date", 1).alias("__as_of"),
         text_key("customer_name").alias("__cust"),
         text_key("city_name").alias("__city"),
         text_key("province_name").alias("__prov"),
@@ -438,22 +462,22 @@ def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame
         text_key("logon_name").alias("__logon"),
         text_key("supplier_name").alias("__sup"),
     )
-    cust = _lookup(dims["customers"], "customer_key", {"__cust": text_key("customer_name")}, True)
-    city = _lookup(
-        dims["cities"], "city_key",
-        {"__city": text_key("city_name"), "__prov": text_key("province_name"), "__ctry": text_key("country_name")}, False,
+    cities = dims["cities"].select(
+        text_key("city_name").alias("__c1"), text_key("province_name").alias("__c2"),
+        text_key("country_name").alias("__c3"), "city_key",
     )
-    prod = _lookup(dims["products"], "product_key", {"__item": text_key("product_name")}, True)
-    sales = _lookup(dims["salespeople"], "salesperson_key", {"__logon": text_key("logon_name")}, False)
-    sup = _lookup(dims["suppliers"], "supplier_key", {"__sup": text_key("supplier_name")}, True)
+    sales = dims["salespeople"].select(text_key("logon_name").alias("__logon"), "salesperson_key")
 
-    joined = s.join(cust, "__cust", "left")
+    joined = _versioned_lookup(s, dims["customers"], "customer_key", "customer_name", "__cust")
     joined = joined.join(
-        city,
-        (joined["__city"] == city["__city"]) & joined["__prov"].eqNullSafe(city["__prov"]) & joined["__ctry"].eqNullSafe(city["__ctry"]),
+        cities,
+        (joined["__city"] == cities["__c1"]) & joined["__prov"].eqNullSafe(cities["__c2"])
+        & joined["__ctry"].eqNullSafe(cities["__c3"]),
         "left",
-    ).drop(city["__city"]).drop(city["__prov"]).drop(city["__ctry"])
-    joined = joined.join(prod, "__item", "left").join(sales, "__logon", "left").join(sup, "__sup", "left")
+    ).drop("__c1", "__c2", "__c3")
+    joined = _versioned_lookup(joined, dims["products"], "product_key", "product_name", "__item")
+    joined = joined.join(sales, "__logon", "left")
+    joined = _versioned_lookup(joined, dims["suppliers"], "supplier_key", "supplier_name", "__sup")
 
     reason = (
         F.when(F.col("tax_rate").isNull() & F.col("quantity").isNull() & F.col("unit_price").isNull(), "no_line")

@@ -47,14 +47,24 @@ EXPECTED = {
 }
 
 
+def _check_against_expected(dim):
+    """Same versions as EXPECTED; keys are unique and each load takes the next block of keys."""
+    rows = [tuple(r) for r in dim.collect()]
+    assert {r[1:] for r in rows} == {e[1:] for e in EXPECTED}
+    for start in {e[3] for e in EXPECTED}:
+        want = sorted(e[0] for e in EXPECTED if e[3] == start)
+        assert sorted(r[0] for r in rows if r[3] == start) == want
+
+
 def test_type2_three_snapshots(spark):
-    dim = _apply(spark, SNAPSHOTS)
-    assert {tuple(r) for r in dim.collect()} == EXPECTED
+    _check_against_expected(_apply(spark, SNAPSHOTS))
 
 
 def test_type2_reapplying_last_snapshot_changes_nothing(spark):
-    dim = _apply(spark, SNAPSHOTS + [SNAPSHOTS[-1]])
-    assert {tuple(r) for r in dim.collect()} == EXPECTED
+    once = {tuple(r) for r in _apply(spark, SNAPSHOTS).collect()}
+    twice = _apply(spark, SNAPSHOTS + [SNAPSHOTS[-1]])
+    _check_against_expected(twice)
+    assert {tuple(r) for r in twice.collect()} == once
 
 
 def test_type2_rejects_duplicate_stage_keys_and_old_dates(spark):
@@ -71,7 +81,7 @@ def test_type2_same_day_correction_keeps_key(spark):
     day = dt.date(2024, 2, 1)
     dim = _apply(spark, [SNAPSHOTS[0], (day, [("A", "x"), ("B", "y")]), (day, [("A", "x"), ("B", "z")])])
     rows = {(r.customer_name, r.category_name, r.start_date, r.end_date): r.customer_key for r in dim.collect()}
-    assert rows[("B", "z", day, None)] == 5
+    assert rows[("B", "z", day, None)] == 5  # the only new version of that day keeps its key
     assert ("B", "y", day, None) not in rows
     assert all(r.end_date is None or r.end_date >= r.start_date for r in dim.collect())
 
@@ -116,8 +126,8 @@ def test_type1_merge_golden(spark):
 
 def test_surrogate_keys_do_not_depend_on_layout(spark):
     names = spark.range(500).select(F.format_string("name-%05d", (F.col("id") * 7919) % 500).alias("bk"))
-    a = assign_surrogate_keys(names.repartition(3), ["bk"], "k", start_after=1000, num_partitions=4)
-    b = assign_surrogate_keys(names.repartition(11).orderBy(F.rand(7)), ["bk"], "k", start_after=1000, num_partitions=9)
+    a = assign_surrogate_keys(names.repartition(3), ["bk"], "k", start_after=1000)
+    b = assign_surrogate_keys(names.repartition(11).orderBy(F.rand(7)), ["bk"], "k", start_after=1000)
     ra = {r.bk: r.k for r in a.collect()}
     rb = {r.bk: r.k for r in b.collect()}
     assert ra == rb
