@@ -1,0 +1 @@
+"""Reusable table operators: keys, merges, history, relational helpers and quality checks."""

@@ -68,8 +68,8 @@ def load_cities(wh: w.Warehouse, src: Tables, loads: list[tuple[dt.datetime, dt.
     return wh.dim("cities")
 
 
-def load_chunk(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
-    """Dimensions through the chunk's last night, then the chunk's facts, then progress markers."""
+def load_dimensions(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
+    """Dimensions and calendar through the last night of ``dates`` (already applied nights are skipped)."""
     loads = nightly_loads(dates)
     for spec in (w.CUSTOMERS, w.PRODUCTS, w.SUPPLIERS):
         w.replay_history(wh, spec, w.source_versions(src, spec), loads, chunk=len(loads))
@@ -77,9 +77,19 @@ def load_chunk(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
     if storage.current_version(wh.spark, wh.path("dim", "salespeople")) is None:
         wh.merge_and_load(w.SALESPEOPLE, w.salespeople_extract(src.people), loads[0][1])
     wh.add_calendar(dates[0], dates[-1])
-    orders = src.sales_orders.filter(F.col("order_date").isin(dates))
-    facts, rejects = w.build_facts(w.stage_orders(src, orders), {n: wh.dim(n) for n in w.DIMENSIONS})
+
+
+def load_facts(src: Tables, wh: w.Warehouse, orders: DataFrame, lines: DataFrame | None = None) -> None:
+    """Stage the given orders (with ``lines``, default all order lines), resolve them against the
+    stored dimensions as of each order's own load date, and replace their dates' partitions."""
+    facts, rejects = w.build_facts(w.stage_orders(src, orders, lines), {n: wh.dim(n) for n in w.DIMENSIONS})
     wh.store_facts(storage.replace(facts, wh.path("preload", "facts")), rejects)
+
+
+def load_chunk(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
+    """Dimensions through the chunk's last night, then the chunk's facts, then progress markers."""
+    load_dimensions(src, wh, dates)
+    load_facts(src, wh, src.sales_orders.filter(F.col("order_date").isin(dates)))
     wh.mark_done(*dates)
 
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep tables current as source files arrive."""
