@@ -987,3 +987,121 @@ def customer_dimension_as_of_job(spark: SparkSession, root: str, q: dt.date = dt
 
 def dimension_history_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return audit_history(customers_scd2_replay_job(spark, root), "customer_key", "customer_name")
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_T = "TIMESTAMP '2023-01-01 00:00:00'"
+_D = "(SELECT max(order_date) FROM sales_orders)"
+_E = f"({_D} + INTERVAL 86399999999 MICROSECOND)"
+
+
+def _valid(alias: str, at: str) -> str:
+    return f"{alias}.valid_from <= {at} AND {at} < {alias}.valid_to"
+
+
+_CUSTOMERS_STAGE_SQL = """
+SELECT c.customer_name, c.customer_category_name AS category_name,
+       d.city_name AS delivery_city, d.state_province_code AS delivery_province_code,
+       d.state_province_name AS delivery_province_name, d.country_name AS delivery_country,
+       d.country_formal_name AS delivery_formal_name,
+       p.city_name AS postal_city, p.state_province_code AS postal_province_code,
+       p.state_province_name AS postal_province_name, p.country_name AS postal_country,
+       p.country_formal_name AS postal_formal_name
+FROM customers c LEFT JOIN cities d ON c.delivery_city_id = d.city_id LEFT JOIN cities p ON c.postal_city_id = p.city_id
+WHERE {valid}
+"""
+
+CUSTOMERS_EXTRACT_SQL = _CUSTOMERS_STAGE_SQL.format(valid=_valid("c", _T))
+
+SUPPLIERS_EXTRACT_SQL = f"""
+SELECT supplier_name, supplier_category_name AS category_name, phone_number AS phone, fax_number AS fax, website_url
+FROM suppliers s WHERE {_valid('s', _T)}
+"""
+
+PRODUCTS_EXTRACT_SQL = f"""
+SELECT stock_item_name AS product_name, color_name AS colour, brand, size FROM stock_items s WHERE {_valid('s', _T)}
+"""
+
+SALESPEOPLE_EXTRACT_SQL = """
+SELECT full_name, preferred_name, logon_name, phone_number AS phone, fax_number AS fax, email_address AS email
+FROM people WHERE is_salesperson
+"""
+
+_ORDERS_STAGE_SQL = f"""
+SELECT o.order_date, l.quantity, l.unit_price, l.tax_rate, c.customer_name, ci.city_name,
+       ci.state_province_name AS province_name, ci.country_name, si.stock_item_name AS item_name,
+       su.supplier_name, p.logon_name
+FROM sales_orders o
+LEFT JOIN order_lines l ON l.order_id = o.order_id
+LEFT JOIN customers c ON c.customer_id = o.customer_id AND {_valid('c', _E)}
+LEFT JOIN cities ci ON ci.city_id = c.delivery_city_id
+LEFT JOIN stock_items si ON si.stock_item_id = l.stock_item_id AND {_valid('si', _E)}
+LEFT JOIN suppliers su ON su.supplier_id = si.supplier_id AND {_valid('su', _E)}
+LEFT JOIN people p ON p.person_id = o.salesperson_person_id
+WHERE o.order_date = {_D}
+"""
+
+ORDERS_EXTRACT_SQL = _ORDERS_STAGE_SQL
+
+CHECK_NON_EMPTY_SQL = f"""
+WITH n AS (
+  SELECT 'customers' AS extract_name, count(*) AS row_count FROM ({_CUSTOMERS_STAGE_SQL.format(valid=_valid('c', _E))})
+  UNION ALL SELECT 'suppliers', count(*) FROM suppliers s WHERE {_valid('s', _E)}
+  UNION ALL SELECT 'products', count(*) FROM stock_items s WHERE {_valid('s', _E)}
+  UNION ALL SELECT 'salespeople', count(*) FROM people WHERE is_salesperson
+  UNION ALL SELECT 'orders', count(*) FROM ({_ORDERS_STAGE_SQL})
+)
+SELECT extract_name, row_count::BIGINT AS row_count, row_count > 0 AS passed FROM n
+"""
+
+
+def _pk_sql(table: str, keys: list[str]) -> str:
+    text = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)
+    nulls = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (
+        f"SELECT '{table}' AS table_name, {text} AS key_value, count(*)::BIGINT AS occurrences FROM {table} "
+        f"GROUP BY {', '.join(keys)} HAVING count(*) > 1 OR bool_or({nulls})"
+    )
+
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join([
+    _pk_sql("cities", ["city_id"]), _pk_sql("people", ["person_id"]), _pk_sql("sales_orders", ["order_id"]),
+    _pk_sql("order_lines", ["order_line_id"]), _pk_sql("customers", ["customer_id", "valid_from"]),
+    _pk_sql("suppliers", ["supplier_id", "valid_from"]), _pk_sql("stock_items", ["stock_item_id", "valid_from"]),
+])
+
+
+def _fk_sql(child: str, child_id: str, col: str, parent: str, parent_key: str) -> str:
+    return (
+        f"SELECT '{child}.{col}' AS relation, CAST(c.{child_id} AS BIGINT) AS child_id, CAST(c.{col} AS BIGINT) AS missing_value "
+        f"FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_key} = c.{col})"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join([
+    _fk_sql("sales_orders", "order_id", "customer_id", "customers", "customer_id"),
+    _fk_sql("sales_orders", "order_id", "salesperson_person_id", "people", "person_id"),
+    _fk_sql("order_lines", "order_line_id", "order_id", "sales_orders", "order_id"),
+    _fk_sql("order_lines", "order_line_id", "stock_item_id", "stock_items", "stock_item_id"),
+    _fk_sql("stock_items", "stock_item_id", "supplier_id", "suppliers", "supplier_id"),
+    _fk_sql("customers", "customer_id", "delivery_city_id", "cities", "city_id"),
+    _fk_sql("customers", "customer_id", "postal_city_id", "cities", "city_id"),
+])
+
+CHECK_COLUMNS_SQL = f"""
+WITH s AS ({CUSTOMERS_EXTRACT_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {n}::INTEGER AS max_length, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, "
+    f"count(*) FILTER (WHERE length(rtrim({c})) > {n})::BIGINT AS too_long FROM s"
+    for c, n in CUSTOMER_COLUMN_LIMITS.items()
+)
+
+_UPSERT_COLS = ", ".join(UPSERT_COLUMNS)
+UPSERT_BY_KEY_SQL = f"""
+WITH t AS (SELECT {_UPSERT_COLS} FROM customers c WHERE {_valid('c', "TIMESTAMP '2021-01-01 00:00:00'")}),
+l AS (SELECT {_UPSERT_COLS} FROM customers c WHERE {_valid('c', "TIMESTAMP '2022-01-01 00:00:00'")}),
+ch AS (SELECT * FROM l EXCEPT SELECT * FROM t)
+SELECT * FROM t WHERE customer_id NOT IN (SELECT customer_id FROM ch)
+UNION ALL SELECT * FROM ch
+"""

@@ -175,3 +175,31 @@ def test_replay_laws(spark, sf001):
     for r in dim.collect():
         assert r.start_date.day == 1
         assert r.end_date is None or ((r.end_date + dt.timedelta(days=1)).day == 1 and r.start_date <= r.end_date)
+
+
+WAREHOUSE_SQL = [
+    (w.customers_extract_job, w.CUSTOMERS_EXTRACT_SQL),
+    (w.suppliers_extract_job, w.SUPPLIERS_EXTRACT_SQL),
+    (w.products_extract_job, w.PRODUCTS_EXTRACT_SQL),
+    (w.salespeople_extract_job, w.SALESPEOPLE_EXTRACT_SQL),
+    (w.orders_extract_job, w.ORDERS_EXTRACT_SQL),
+    (w.check_non_empty_job, w.CHECK_NON_EMPTY_SQL),
+    (w.check_primary_key_job, w.CHECK_PRIMARY_KEY_SQL),
+    (w.check_foreign_keys_job, w.CHECK_FOREIGN_KEYS_SQL),
+    (w.check_columns_job, w.CHECK_COLUMNS_SQL),
+    (w.upsert_by_key_job, w.UPSERT_BY_KEY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", WAREHOUSE_SQL, ids=[c[0].__name__ for c in WAREHOUSE_SQL])
+def test_matches_reference_sql(spark, sf001, job, sql):
+    from conftest import assert_matches_sql
+
+    assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("job,sql", WAREHOUSE_SQL, ids=[c[0].__name__ for c in WAREHOUSE_SQL])
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+    from conftest import assert_matches_sql
+
+    assert_matches_sql(job(spark, odd), sql, odd)
