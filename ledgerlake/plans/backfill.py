@@ -119,3 +119,13 @@ def run_backfill(
 
 def warehouse_backfill_job(spark: SparkSession, root: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     return run_backfill(Tables(spark, root), w.Warehouse(spark, w.new_work_dir(spark, "backfill")), start, end)
+
+
+def reload_dates(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> DataFrame:
+    """Rebuild the facts of already loaded dates (for example those with late edits) in one
+    set-based pass against the stored dimensions, replacing only those dates' partitions."""
+    if dates:
+        load_facts(src, wh, src.sales_orders.filter(F.col("order_date").isin(list(dates))))
+        wh.mark_done(*dates)
+    keys = [int(d.strftime("%Y%m%d")) for d in dates]
+    return wh.facts_with_names(keys)

@@ -227,8 +227,7 @@ def coverage_view_all(cases: DataFrame, vaccinations: DataFrame, view_name: str
     result = rolling_coverage(cases, vaccinations).select(
         "continent", "location", "date", "population", "new_vaccinations", "rolling_people_vaccinated"
     )
-    result.createOrReplaceGlobalTempView(view_name)
-    return cases.sparkSession.table(f"global_temp.{view_name}")
+    return storage.publish_view(result, view_name)
 
 
 COVERAGE_VIEW_ALL_SQL = f"""

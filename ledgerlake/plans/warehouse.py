@@ -172,9 +172,11 @@ def stage_orders(src: Tables, orders: DataFrame, lines: DataFrame | None = None)
     the last instant of the row's own order date, by an equi-join on its id with a range
     residual on validity. A master has few versions per id, so the join fan-out is bounded."""
     o = orders.select("order_id", "order_date", "customer_id", "salesperson_person_id", order_end_of_day().alias("__t"))
+    # Keep only the lines of the staged orders first: the staged orders are the small side, so
+    # this semi-join broadcasts them and streams the line table once, instead of shuffling it.
     lines = (lines if lines is not None else src.order_lines).select(
         "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate"
-    )
+    ).join(o.select("order_id"), "order_id", "left_semi")
 
     def as_of(versions: DataFrame, id_col: str, cols: list[Column], left: DataFrame, left_id: str) -> DataFrame:
         v = versions.select(F.col(id_col).alias(f"__{id_col}"), F.col("valid_from").alias("__vf"),

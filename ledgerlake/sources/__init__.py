@@ -1,19 +1,26 @@
 """Sources and sinks: raw table scans, stream readers and versioned table storage."""
 
 from ledgerlake.sources.storage import (
+    append_rows,
     current_version,
+    materialize_temp,
     new_work_dir,
     publish,
+    publish_view,
     read_current,
     replace,
     work_root,
 )
-from ledgerlake.sources.tables import SCHEMAS, Tables, read_stream, scan_table, table_path
+from ledgerlake.sources.tables import SCHEMAS, Tables, conform_schema, read_stream, scan_table, table_path
 
 __all__ = [
     "SCHEMAS",
     "Tables",
+    "append_rows",
+    "conform_schema",
     "current_version",
+    "materialize_temp",
+    "publish_view",
     "new_work_dir",
     "publish",
     "read_current",

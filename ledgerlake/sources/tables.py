@@ -116,3 +116,15 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return scan_table(self.spark, self.root, name)
+
+
+def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+    """Shape rows to a declared table: its column order and names, each column cast explicitly.
+
+    Columns are bound by name, never by position; a declared column missing from ``df`` is an
+    error rather than a silent NULL.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -34,3 +34,16 @@ def test_backfill_resumes_without_duplicates(spark, sf001):
     again = sorted(map(tuple, bf.run_backfill(src, wh, start, end).collect()), key=repr)
     clean = sorted(map(tuple, bf.run_backfill(src, w.Warehouse(spark, new_work_dir(spark, "t_resume2")), start, end).collect()), key=repr)
     assert again == clean
+
+
+def test_reload_of_late_dates_replaces_partitions(spark, sf001):
+    from ledgerlake.plans import reports
+
+    src = Tables(spark, sf001)
+    start, end = dt.date(2021, 6, 1), dt.date(2021, 6, 20)
+    wh = w.Warehouse(spark, new_work_dir(spark, "t_reload"))
+    before = sorted(map(tuple, bf.run_backfill(src, wh, start, end).collect()), key=repr)
+    late = [d for d in reports.late_dates(reports.late_order_reload(src.sales_orders, src.order_lines)) if start <= d <= end]
+    bf.reload_dates(src, wh, late)
+    after = sorted(map(tuple, wh.facts_with_names().collect()), key=repr)
+    assert after == before
