@@ -553,7 +553,7 @@ def _stop(stop_after: str | None, step: str) -> None:
         raise LoadInterrupted(f"stopped after {step}")
 
 
-# ------------------------------------------------------------------ contract-level helpers
+# ------------------------------------------------------------------ helpers for the jobs below
 
 
 def latest_order_date(src: Tables) -> dt.date:
