@@ -87,3 +87,23 @@ def test_approx_coverage_percentiles_within_rank_tolerance(spark, sf001):
             want_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - want_rank) for k in ranks) <= tol
+
+
+def test_cases_ingest_rerun_gives_same_table_and_quarantines(spark, odd):
+    from ledgerlake.sources import new_work_dir, read_current, scan_table
+
+    out = new_work_dir(spark, "t_ingest")
+    cases = scan_table(spark, odd, "daily_cases")
+    first = sorted(map(tuple, ts.cases_ingest(cases, f"{out}/clean", f"{out}/q").collect()), key=repr)
+    again = sorted(map(tuple, ts.cases_ingest(cases, f"{out}/clean", f"{out}/q").collect()), key=repr)
+    assert first == again
+    bad = read_current(spark, f"{out}/q")
+    assert bad.count() == cases.count() - cases.filter(
+        ts.is_whole_number_text("total_deaths") & ts.is_whole_number_text("new_deaths")
+    ).count()
+
+
+def test_coverage_view_is_readable_from_another_session(spark, sf001):
+    ts.coverage_view_all_job(spark, sf001)
+    other = spark.newSession()
+    assert other.table("global_temp.coverage_view_all").count() == ts.coverage_view_all_job(spark, sf001).count()
