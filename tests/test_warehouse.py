@@ -203,3 +203,13 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     from conftest import assert_matches_sql
 
     assert_matches_sql(job(spark, odd), sql, odd)
+
+
+def test_fact_load_replaces_a_reloaded_day(spark, sf001):
+    src = Tables(spark, sf001)
+    d1, d2 = w.latest_order_date(src), w.earliest_order_date(src)
+    stored = w.fact_orders_load_job(spark, sf001, d1, d2)
+    per_day = {r.date_key: r["count"] for r in stored.groupBy("date_key").count().collect()}
+    assert set(per_day) <= {int(d1.strftime("%Y%m%d")), int(d2.strftime("%Y%m%d"))}
+    one = w.fact_orders_build_job(spark, sf001, d1).count()
+    assert per_day.get(int(d1.strftime("%Y%m%d")), 0) == one
