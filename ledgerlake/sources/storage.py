@@ -63,13 +63,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (scratch output only)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
