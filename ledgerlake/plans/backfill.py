@@ -8,9 +8,10 @@ surrogate keys come out exactly as the nightly loads would leave them. Facts of
 are then staged and resolved in one pass, each row against the versions current when its
 own date was loaded.
 
-The range is processed in chunks of dates. After a chunk, its dimensions are published, its
-fact partitions replaced and every date in it recorded as completed, so a stopped backfill
-resumes after the last completed chunk without duplicates.
+The range is processed in chunks of consecutive dates holding a bounded number of orders.
+After a chunk, its dimensions are published, its fact partitions replaced and every date in
+it recorded as completed, so a stopped backfill resumes after the last completed chunk
+without duplicates.
 """
 
 from __future__ import annotations
@@ -93,26 +94,45 @@ def load_chunk(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
     wh.mark_done(*dates)
 
 
+# Orders per chunk: bounds the work of one chunk's jobs and the work lost to a stop.
+MAX_ORDERS_PER_CHUNK = 20_000_000
+
+
+def plan_chunks(src: Tables, dates: list[dt.date], max_orders: int = MAX_ORDERS_PER_CHUNK) -> list[list[dt.date]]:
+    """Consecutive order dates grouped so that each chunk holds at most ``max_orders`` orders
+    (a single date larger than that is a chunk of its own). Needs one small aggregation: the
+    order count per date, at most one row per calendar day."""
+    counts = {
+        r.order_date: r["count"]
+        for r in src.sales_orders.filter(F.col("order_date").isin(dates)).groupBy("order_date").count().collect()
+    }
+    chunks: list[list[dt.date]] = []
+    held = 0
+    for d in dates:
+        n = counts.get(d, 0)
+        if chunks and held + n <= max_orders:
+            chunks[-1].append(d)
+            held += n
+        else:
+            chunks.append([d])
+            held = n
+    return chunks
+
+
 def run_backfill(
-    src: Tables, wh: w.Warehouse, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END, chunk_days: int = 366
+    src: Tables, wh: w.Warehouse, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+    max_orders_per_chunk: int = MAX_ORDERS_PER_CHUNK,
 ) -> DataFrame:
-    """Load every order date in [start, end] in date order; resumes after completed dates.
+    """Load every order date in [start, end] in date order; resumes after completed chunks.
 
     Returns all stored facts of the range joined back to their dimension rows.
     """
     start, end = as_date(start), as_date(end)
-    dates = order_dates(src, start, end)
     done = set(wh.done_dates())
-    chunks: list[list[dt.date]] = []
-    for d in dates:
-        if chunks and (d - chunks[-1][0]).days < chunk_days:
-            chunks[-1].append(d)
-        else:
-            chunks.append([d])
-    for part in chunks:
-        todo = [d for d in part if d not in done]
-        if todo:
-            load_chunk(src, wh, todo)
+    dates = order_dates(src, start, end)
+    todo = [d for d in dates if d not in done]
+    for part in plan_chunks(src, todo, max_orders_per_chunk) if todo else []:
+        load_chunk(src, wh, part)
     keys = [int(d.strftime("%Y%m%d")) for d in dates]
     return wh.facts_with_names().filter(F.col("date_key").between(min(keys), max(keys)) if keys else F.lit(False))
 

@@ -19,7 +19,7 @@ def test_backfill_equals_nightly_loads(spark, sf001):
     want_dims = {n: sorted(map(tuple, seq.dim(n).collect()), key=repr) for n in ("customers", "products", "suppliers", "cities")}
 
     wh = w.Warehouse(spark, new_work_dir(spark, "t_bf"))
-    got = sorted(map(tuple, bf.run_backfill(src, wh, start, end, chunk_days=3).collect()), key=repr)
+    got = sorted(map(tuple, bf.run_backfill(src, wh, start, end, max_orders_per_chunk=12).collect()), key=repr)
     assert got == want and got
     for n, rows in want_dims.items():
         assert sorted(map(tuple, wh.dim(n).collect()), key=repr) == rows, n
