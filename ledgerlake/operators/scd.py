@@ -58,10 +58,9 @@ def scd2_merge(
     """
     out_cols = [key_col, name_col, *tracked, "start_date", "end_date"]
     s = stage.select(F.rtrim(F.col(name_col)).alias(name_col), *tracked).withColumn("__bk", F.lower(name_col))
-    if not s.groupBy("__bk").count().filter(F.col("count") > 1).isEmpty():
-        raise MergeError(f"stage holds a {name_col} more than once")
-    if not s.filter(F.col("__bk").isNull()).isEmpty():
-        raise MergeError(f"stage holds a NULL {name_col}")
+    bad = s.groupBy("__bk").count().filter((F.col("count") > 1) | F.col("__bk").isNull())
+    if not bad.isEmpty():
+        raise MergeError(f"stage holds a NULL {name_col} or one more than once")
     stats = dim.agg(F.max("start_date").alias("newest"), F.max(key_col).alias("top")).first()
     if stats["newest"] is not None and stats["newest"] > as_of:
         raise MergeError(f"load date {as_of} is older than the newest start date {stats['newest']}")
