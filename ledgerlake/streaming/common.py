@@ -50,6 +50,7 @@ def upsert_partitions(
     dynamic partition overwrite. Re-applying a batch gives the same table.
     """
     spark = incoming.sparkSession
+    storage.work_root(spark)
     merged = incoming
     if has_rows(spark, table):
         touched = incoming.select(partition_col).distinct()

@@ -44,6 +44,7 @@ def coverage_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Maintain ``out/coverage`` from the vaccination files in ``source``; returns the coverage rows."""
+    storage.work_root(spark)
     clean_c = storage.replace(clean_cases(cases), f"{out}/clean_cases")
     clean_v_table = f"{out}/clean_vaccinations"
     coverage_table = f"{out}/coverage"
