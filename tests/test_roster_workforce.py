@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_matches_sql
+from comparisons import assert_matches_sql
 from ledgerlake.plans import roster as rs
 from ledgerlake.plans import workforce as wf
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from comparisons import rows_of
 from ledgerlake.plans import backfill as bf
 from ledgerlake.plans import roster as rs
 from ledgerlake.plans import timeseries as ts

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import Row
 
-from conftest import assert_matches_sql
+from comparisons import assert_matches_sql
 from ledgerlake.plans import timeseries as ts
 
 CASES = [

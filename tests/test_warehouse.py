@@ -193,14 +193,14 @@ WAREHOUSE_SQL = [
 
 @pytest.mark.parametrize("job,sql", WAREHOUSE_SQL, ids=[c[0].__name__ for c in WAREHOUSE_SQL])
 def test_matches_reference_sql(spark, sf001, job, sql):
-    from conftest import assert_matches_sql
+    from comparisons import assert_matches_sql
 
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", WAREHOUSE_SQL, ids=[c[0].__name__ for c in WAREHOUSE_SQL])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
-    from conftest import assert_matches_sql
+    from comparisons import assert_matches_sql
 
     assert_matches_sql(job(spark, odd), sql, odd)
 
