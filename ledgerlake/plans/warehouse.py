@@ -1107,3 +1107,43 @@ ch AS (SELECT * FROM l EXCEPT SELECT * FROM t)
 SELECT * FROM t WHERE customer_id NOT IN (SELECT customer_id FROM ch)
 UNION ALL SELECT * FROM ch
 """
+
+
+def _norm_eq(a: str, b: str) -> str:
+    return f"lower(rtrim({a})) IS NOT DISTINCT FROM lower(rtrim({b}))"
+
+
+_TRACKED_SQL = ["category_name", "delivery_city", "delivery_province_code", "delivery_country", "postal_city",
+                "postal_province_code", "postal_country"]
+
+CUSTOMER_DIMENSION_AS_OF_SQL = f"""
+WITH loads AS (
+  SELECT (row_number() OVER (ORDER BY d) - 1)::INTEGER AS idx, d::DATE AS d
+  FROM generate_series(DATE '2020-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) g(d)
+), v AS (
+  SELECT rtrim(c.customer_name) AS customer_name, c.customer_category_name AS category_name,
+         dc.city_name AS delivery_city, dc.state_province_code AS delivery_province_code, dc.country_name AS delivery_country,
+         pc.city_name AS postal_city, pc.state_province_code AS postal_province_code, pc.country_name AS postal_country,
+         c.valid_from, c.valid_to
+  FROM customers c LEFT JOIN cities dc ON dc.city_id = c.delivery_city_id LEFT JOIN cities pc ON pc.city_id = c.postal_city_id
+), staged AS (
+  SELECT v.*, l.idx, lower(v.customer_name) AS bk FROM v JOIN loads l ON v.valid_from <= l.d::TIMESTAMP AND l.d::TIMESTAMP < v.valid_to
+), marked AS (
+  SELECT *, CASE WHEN lag(idx) OVER w = idx - 1
+                  AND {' AND '.join(_norm_eq(c, f'lag({c}) OVER w') for c in _TRACKED_SQL)} THEN 0 ELSE 1 END AS new_run
+  FROM staged WINDOW w AS (PARTITION BY bk ORDER BY idx)
+), runs AS (
+  SELECT *, sum(new_run) OVER (PARTITION BY bk ORDER BY idx ROWS UNBOUNDED PRECEDING) AS run FROM marked
+), versions AS (
+  SELECT bk, run, min(idx) AS first_idx, max(idx) AS last_idx,
+         arg_min(struct_pack(customer_name, category_name, delivery_city, delivery_country, postal_city, postal_country), idx) AS vals
+  FROM runs GROUP BY bk, run
+), dated AS (
+  SELECT vals.customer_name, vals.category_name, vals.delivery_city, vals.delivery_country, vals.postal_city,
+         vals.postal_country, s.d AS start_date, e.d - INTERVAL 1 DAY AS end_date
+  FROM versions JOIN loads s ON s.idx = first_idx LEFT JOIN loads e ON e.idx = last_idx + 1
+)
+SELECT customer_name, category_name, delivery_city, delivery_country, postal_city, postal_country, start_date,
+       end_date::DATE AS end_date
+FROM dated WHERE start_date <= DATE '2022-06-15' AND (end_date IS NULL OR end_date >= DATE '2022-06-15')
+"""

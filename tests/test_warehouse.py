@@ -213,3 +213,15 @@ def test_fact_load_replaces_a_reloaded_day(spark, sf001):
     assert set(per_day) <= {int(d1.strftime("%Y%m%d")), int(d2.strftime("%Y%m%d"))}
     one = w.fact_orders_build_job(spark, sf001, d1).count()
     assert per_day.get(int(d1.strftime("%Y%m%d")), 0) == one
+
+
+def test_dimension_as_of_matches_reference_sql(spark, sf001):
+    from comparisons import assert_matches_sql
+
+    assert_matches_sql(w.customer_dimension_as_of_job(spark, sf001), w.CUSTOMER_DIMENSION_AS_OF_SQL, sf001)
+
+
+def test_dimension_as_of_matches_reference_sql_on_odd_rows(spark, odd):
+    from comparisons import assert_matches_sql
+
+    assert_matches_sql(w.customer_dimension_as_of_job(spark, odd), w.CUSTOMER_DIMENSION_AS_OF_SQL, odd)
