@@ -34,6 +34,8 @@ from ledgerlake.operators.history import Schedule, scd2_history
 from ledgerlake.operators.keys import assign_surrogate_keys
 from ledgerlake.operators.relational import upsert_by_key
 from ledgerlake.operators.scd import MergeError, scd1_merge, scd2_merge
+from ledgerlake.plans.duck import after_tax as after_tax_sql
+from ledgerlake.plans.duck import before_tax as before_tax_sql
 from ledgerlake.sources import Tables, new_work_dir, storage
 
 # ------------------------------------------------------------------ schemas
@@ -1147,3 +1149,36 @@ SELECT customer_name, category_name, delivery_city, delivery_country, postal_cit
        end_date::DATE AS end_date
 FROM dated WHERE start_date <= DATE '2022-06-15' AND (end_date IS NULL OR end_date >= DATE '2022-06-15')
 """
+
+
+def _tk(x: str) -> str:
+    return f"lower(rtrim({x}))"
+
+
+DAILY_WAREHOUSE_LOAD_SQL = f"""
+WITH st AS ({_ORDERS_STAGE_SQL}),
+cust AS (SELECT {_tk('customer_name')} AS k, rtrim(customer_name) AS name FROM customers c WHERE {_valid('c', _E)}),
+city AS (
+  SELECT {_tk('ci.city_name')} AS k1, {_tk('ci.state_province_name')} AS k2, {_tk('ci.country_name')} AS k3,
+         min(ci.city_name) AS name
+  FROM customers c JOIN cities ci ON ci.city_id = c.delivery_city_id
+  WHERE {_valid('c', _E)} AND ci.city_name IS NOT NULL GROUP BY 1, 2, 3
+),
+prod AS (SELECT {_tk('stock_item_name')} AS k, rtrim(stock_item_name) AS name FROM stock_items s WHERE {_valid('s', _E)}),
+sales AS (SELECT {_tk('logon_name')} AS k, logon_name AS name FROM people WHERE is_salesperson),
+sup AS (SELECT {_tk('supplier_name')} AS k, rtrim(supplier_name) AS name FROM suppliers s WHERE {_valid('s', _E)})
+SELECT cust.name AS customer_name, city.name AS city_name, prod.name AS product_name, sales.name AS logon_name,
+       sup.name AS supplier_name,
+       (year(st.order_date) * 10000 + month(st.order_date) * 100 + day(st.order_date))::INTEGER AS date_key,
+       st.quantity, st.unit_price, st.tax_rate,
+       {before_tax_sql('st.quantity', 'st.unit_price')} AS total_before_tax,
+       {after_tax_sql('st.quantity', 'st.unit_price', 'st.tax_rate')} AS total_after_tax
+FROM st
+JOIN cust ON cust.k = {_tk('st.customer_name')}
+JOIN city ON city.k1 = {_tk('st.city_name')} AND city.k2 IS NOT DISTINCT FROM {_tk('st.province_name')}
+          AND city.k3 IS NOT DISTINCT FROM {_tk('st.country_name')}
+JOIN prod ON prod.k = {_tk('st.item_name')}
+JOIN sales ON sales.k = {_tk('st.logon_name')}
+JOIN sup ON sup.k = {_tk('st.supplier_name')}
+WHERE st.quantity IS NOT NULL AND st.unit_price IS NOT NULL AND st.tax_rate IS NOT NULL
+"""

@@ -225,3 +225,11 @@ def test_dimension_as_of_matches_reference_sql_on_odd_rows(spark, odd):
     from comparisons import assert_matches_sql
 
     assert_matches_sql(w.customer_dimension_as_of_job(spark, odd), w.CUSTOMER_DIMENSION_AS_OF_SQL, odd)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_daily_load_matches_reference_sql(spark, scale, request):
+    from comparisons import assert_matches_sql
+
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(w.daily_warehouse_load_job(spark, folder), w.DAILY_WAREHOUSE_LOAD_SQL, folder)
