@@ -1182,3 +1182,43 @@ JOIN sales ON sales.k = {_tk('st.logon_name')}
 JOIN sup ON sup.k = {_tk('st.supplier_name')}
 WHERE st.quantity IS NOT NULL AND st.unit_price IS NOT NULL AND st.tax_rate IS NOT NULL
 """
+
+
+_ROW_E = "(o.order_date + INTERVAL 86399999999 MICROSECOND)"
+
+WAREHOUSE_BACKFILL_SQL = f"""
+WITH o AS (SELECT * FROM sales_orders WHERE order_date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31'),
+nights AS (SELECT DISTINCT order_date + INTERVAL 86399999999 MICROSECOND AS e FROM o),
+st AS (
+  SELECT o.order_date, l.quantity, l.unit_price, l.tax_rate, c.customer_name, ci.city_name,
+         ci.state_province_name AS province_name, ci.country_name, si.stock_item_name AS item_name,
+         su.supplier_name, p.logon_name
+  FROM o
+  LEFT JOIN order_lines l ON l.order_id = o.order_id
+  LEFT JOIN customers c ON c.customer_id = o.customer_id AND {_valid('c', _ROW_E)}
+  LEFT JOIN cities ci ON ci.city_id = c.delivery_city_id
+  LEFT JOIN stock_items si ON si.stock_item_id = l.stock_item_id AND {_valid('si', _ROW_E)}
+  LEFT JOIN suppliers su ON su.supplier_id = si.supplier_id AND {_valid('su', _ROW_E)}
+  LEFT JOIN people p ON p.person_id = o.salesperson_person_id
+),
+city AS (
+  SELECT {_tk('ci.city_name')} AS k1, {_tk('ci.state_province_name')} AS k2, {_tk('ci.country_name')} AS k3,
+         min(ci.city_name) AS name
+  FROM customers c JOIN cities ci ON ci.city_id = c.delivery_city_id
+  WHERE ci.city_name IS NOT NULL AND EXISTS (SELECT 1 FROM nights n WHERE {_valid('c', 'n.e')})
+  GROUP BY 1, 2, 3
+),
+sales AS (SELECT {_tk('logon_name')} AS k, logon_name AS name FROM people WHERE is_salesperson)
+SELECT rtrim(st.customer_name) AS customer_name, city.name AS city_name, rtrim(st.item_name) AS product_name,
+       sales.name AS logon_name, rtrim(st.supplier_name) AS supplier_name,
+       (year(st.order_date) * 10000 + month(st.order_date) * 100 + day(st.order_date))::INTEGER AS date_key,
+       st.quantity, st.unit_price, st.tax_rate,
+       {before_tax_sql('st.quantity', 'st.unit_price')} AS total_before_tax,
+       {after_tax_sql('st.quantity', 'st.unit_price', 'st.tax_rate')} AS total_after_tax
+FROM st
+JOIN city ON city.k1 = {_tk('st.city_name')} AND city.k2 IS NOT DISTINCT FROM {_tk('st.province_name')}
+          AND city.k3 IS NOT DISTINCT FROM {_tk('st.country_name')}
+JOIN sales ON sales.k = {_tk('st.logon_name')}
+WHERE st.quantity IS NOT NULL AND st.unit_price IS NOT NULL AND st.tax_rate IS NOT NULL
+  AND st.customer_name IS NOT NULL AND st.item_name IS NOT NULL AND st.supplier_name IS NOT NULL
+"""

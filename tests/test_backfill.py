@@ -47,3 +47,9 @@ def test_reload_of_late_dates_replaces_partitions(spark, sf001):
     bf.reload_dates(src, wh, late)
     after = sorted(map(tuple, wh.facts_with_names().collect()), key=repr)
     assert after == before
+
+
+def test_full_backfill_matches_reference_sql(spark, sf001):
+    from comparisons import assert_matches_sql
+
+    assert_matches_sql(bf.warehouse_backfill_job(spark, sf001), w.WAREHOUSE_BACKFILL_SQL, sf001)
