@@ -1222,3 +1222,25 @@ JOIN sales ON sales.k = {_tk('st.logon_name')}
 WHERE st.quantity IS NOT NULL AND st.unit_price IS NOT NULL AND st.tax_rate IS NOT NULL
   AND st.customer_name IS NOT NULL AND st.item_name IS NOT NULL AND st.supplier_name IS NOT NULL
 """
+
+
+FACT_ORDERS_REJECTS_SQL = f"""
+WITH st AS ({_ORDERS_STAGE_SQL}),
+sales AS (SELECT DISTINCT {_tk('logon_name')} AS k FROM people WHERE is_salesperson),
+judged AS (
+  SELECT st.*, CASE
+      WHEN st.tax_rate IS NULL AND st.quantity IS NULL AND st.unit_price IS NULL THEN 'no_line'
+      WHEN st.quantity IS NULL THEN 'quantity'
+      WHEN st.unit_price IS NULL THEN 'unit_price'
+      WHEN st.tax_rate IS NULL THEN 'tax_rate'
+      WHEN st.customer_name IS NULL THEN 'customer'
+      WHEN st.city_name IS NULL THEN 'city'
+      WHEN st.item_name IS NULL THEN 'product'
+      WHEN sales.k IS NULL THEN 'salesperson'
+      WHEN st.supplier_name IS NULL THEN 'supplier'
+    END AS reason
+  FROM st LEFT JOIN sales ON sales.k = {_tk('st.logon_name')}
+)
+SELECT order_date, customer_name, city_name, item_name, supplier_name, logon_name, quantity, reason
+FROM judged WHERE reason IS NOT NULL
+"""

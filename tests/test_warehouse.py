@@ -233,3 +233,11 @@ def test_daily_load_matches_reference_sql(spark, scale, request):
 
     folder = request.getfixturevalue(scale)
     assert_matches_sql(w.daily_warehouse_load_job(spark, folder), w.DAILY_WAREHOUSE_LOAD_SQL, folder)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_rejects_match_reference_sql(spark, scale, request):
+    from comparisons import assert_matches_sql
+
+    folder = request.getfixturevalue(scale)
+    assert_matches_sql(w.fact_orders_rejects_job(spark, folder), w.FACT_ORDERS_REJECTS_SQL, folder)
