@@ -118,7 +118,12 @@ class PassageIndex:
         at, known = at[real], known[real]
         times = self.first[known + 1] - self.first[known]
         entry = np.repeat(self.first[known] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item, diagonal = self.item[entry], np.repeat(at, times) - self.place[entry]
+        item = self.item[entry]
+        enough = (np.bincount(item, minlength=len(self.texts)) >= self.bounds)[item]
+        if not enough.any():
+            return []
+        item, place, at = item[enough], self.place[entry[enough]], np.repeat(at, times)[enough]
+        diagonal = at - place
         # Bands are 2 * step wide and begin every step diagonals: any budget + 1 diagonals lie in one.
         step = self.budgets[item] + 1
         band = (item << 40) + (1 << 39) + diagonal // step
@@ -126,9 +131,16 @@ class PassageIndex:
         found: dict[tuple[int, int], dict] = {}
         for b in bands[counts >= self.bounds[bands >> 40]].tolist():
             i = b >> 40
+            inside = (band == b) | (band == b + 1)
+            if len(np.unique(place[inside])) < self.bounds[i]:
+                continue
             budget = int(self.budgets[i])
             low = ((b & ((1 << 40) - 1)) - (1 << 39)) * (budget + 1)
-            hit = best_alignment(self.texts[i], text, low, low + 2 * budget + 1, budget)
+            common = low + int(np.bincount(diagonal[inside] - low).argmax())
+            if text[max(common, 0) : common + len(self.texts[i])] == self.texts[i]:
+                hit = 0, common, common + len(self.texts[i])
+            else:
+                hit = best_alignment(self.texts[i], text, low, low + 2 * budget + 1, budget)
             if hit:
                 first = text.count(b" ", 0, hit[1])
                 last = text.count(b" ", 0, max(hit[2] - 1, 0))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -23,103 +22,144 @@ from ledgerlake.llm.texts import read_table
 
 #: Pieces never cross these parts: a line break, or a word with the spaces before it.
 PARTS = re.compile(r"\n| *[^ \n]+| +")
-#: Lattice edges kept between batches; the table starts afresh beyond it.
-MAX_EDGES = 4_000_000
-#: Parts drawn at once.
+#: Parts whose lattices are built and drawn from at once.
 MAX_PARTS = 1_000_000
 
+#: Steps in which a draw between 0 and 1 is made.
+_DRAWS = 1 << 30
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-class PieceLattice:
-    """Lattices of all parts met so far, as one flat table of states (places in a part) and edges.
 
-    A piece of rank r in the vocabulary has the weight ``(r + 3) ** -power``: vocabularies built by
-    merging list frequent pieces first but hold no probabilities. A character without a piece is
-    spelled by its UTF-8 bytes.
+class Vocabulary:
+    """A SentencePiece model's pieces, with the beginnings of all pieces by length for lookup in bulk.
+
+    A piece of rank r has the weight ``(r + 3) ** -power``: vocabularies built by merging list frequent
+    pieces first but hold no probabilities. Characters without a piece are spelled by their UTF-8 bytes.
     """
 
     def __init__(self, model: bytes, power: float = 1.0):
         processor = SentencePieceProcessor(model_proto=model)
         self.bytes_of: list[bytes] = []
-        self.pieces: dict[str, tuple[int, float]] = {}
-        self.byte_ids = [0] * 256
+        self.byte_ids = np.zeros(256, np.int32)
+        pieces: dict[bytes, int] = {}
         for i in range(processor.get_piece_size()):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
-                self.byte_ids[int(piece[3:-1], 16)] = i
                 self.bytes_of.append(bytes([int(piece[3:-1], 16)]))
+                self.byte_ids[self.bytes_of[i][0]] = i
             elif processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                spelled = piece.replace("▁", " ")
-                self.pieces[spelled] = (i, (i + 3.0) ** -power)
-                self.bytes_of.append(spelled.encode())
-        self.longest = max(map(len, self.pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.ends: dict[str, int] = {}  # part -> state at its end
-        self.cumulative = array("d", [1.0])  # state number + cumulative probability of its edges
-        self.piece = array("i", [0])
-        self.origin = array("i", [-1])  # state the edge comes from; -1 at the start of a part
-        self.states = 1
-
-    def end_of(self, part: str) -> int:
-        """The state at the end of a part, after filtering its lattice forward if it is new."""
-        known = self.ends.get(part)
-        if known is not None:
-            return known
-        pieces, n = self.pieces, len(part)
-        weight, state = [1.0] + [0.0] * n, [-1] + [0] * n
-        for end in range(1, n + 1):
-            edges = []
-            for start in range(max(0, end - self.longest), end):
-                found = pieces.get(part[start:end])
-                if found:
-                    edges.append((weight[start] * found[1], found[0], state[start]))
-            if part[end - 1] not in pieces:
-                origin = state[end - 1]
-                for byte in part[end - 1].encode()[:-1]:
-                    origin = self._add([(1.0, self.byte_ids[byte], origin)], 1.0)
-                edges.append((weight[end - 1] * 1e-6, self.byte_ids[part[end - 1].encode()[-1]], origin))
-            weight[end] = total = sum(e[0] for e in edges)
-            state[end] = self._add(edges, total)
-            if total < 1e-200:
-                for i in range(max(0, end - self.longest), end + 1):
-                    weight[i] *= 1e200
-        self.ends[part] = state[n]
-        return state[n]
-
-    def _add(self, edges: list[tuple[float, int, int]], total: float) -> int:
-        at, upto = self.states, 0.0
-        for w, piece, origin in edges:
-            upto += w
-            self.cumulative.append(at + upto / total)
-            self.piece.append(piece)
-            self.origin.append(origin)
-        self.cumulative[-1] = at + 1.0
-        self.states += 1
-        return at
-
-    def sample(self, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk every part from its end to its start; the pieces in text order and their number per part."""
-        cumulative, piece, origin = (np.frombuffer(x, k) for x, k in ((self.cumulative, "f8"), (self.piece, "i4"), (self.origin, "i4")))
-        lengths, steps = np.zeros(len(ends), np.int64), []
-        alive, state = np.arange(len(ends)), ends
+                self.bytes_of.append(piece.replace("▁", " ").encode())
+                pieces[self.bytes_of[i]] = i
+        self.log_weight = -power * np.log(np.arange(len(self.bytes_of)) + 3.0)
+        self.beginnings = []  # per length: sorted hashes of all beginnings, and the piece each one is, or -1
+        for n in range(1, max(map(len, pieces)) + 1):
+            found = {p[:n]: pieces.get(p[:n], -1) for p in pieces if len(p) >= n}
+            rows = np.frombuffer(b"".join(found), np.uint8).reshape(-1, n)
+            hashes = np.zeros(len(rows), np.uint64)
+            for i in range(n):
+                hashes = _extended(hashes, rows[:, i])
+            order = np.argsort(hashes)
+            self.beginnings.append((hashes[order], np.fromiter(found.values(), np.int32)[order]))
+
+    def edges(self, text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in ``text`` as (start, end, piece); ``room`` is the number of bytes left in each part."""
+        starts, ends, ids = [], [], []
+        alive, hashes = np.arange(len(text)), np.zeros(len(text), np.uint64)
+        spelled = np.ones(len(text), bool)
+        size = np.where(text < 0x80, 1, np.where(text < 0xC0, 0, np.where(text < 0xE0, 2, np.where(text < 0xF0, 3, 4))))
+        for n, (known, piece) in enumerate(self.beginnings, 1):
+            fits = room[alive] >= n
+            alive, hashes = alive[fits], hashes[fits]
+            hashes = _extended(hashes, text[alive + n - 1])
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            same = known[at] == hashes
+            alive, hashes, at = alive[same], hashes[same], piece[at[same]]
+            whole = at >= 0
+            starts.append(alive[whole])
+            ends.append(alive[whole] + n)
+            ids.append(at[whole])
+            spelled[starts[-1][size[starts[-1]] == n]] = False
+            if not len(alive):
+                break
+        # Bytes of characters that have no piece; the bytes that follow the first share its fate.
+        lead = np.maximum.accumulate(np.where(size > 0, np.arange(len(text)), 0))
+        bare = np.flatnonzero(spelled[lead])
+        return np.concatenate([*starts, bare]), np.concatenate([*ends, bare + 1]), np.concatenate([*ids, self.byte_ids[text[bare]]])
+
+    def sample(self, parts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a segmentation of every part; the pieces in order and their number per part."""
+        numbers = dict(zip(dict.fromkeys(parts), range(len(parts)), strict=False))
+        which = np.fromiter(map(numbers.__getitem__, parts), np.int64, len(parts))
+        coded = [p.encode() for p in numbers]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        text, last = np.frombuffer(b"".join(coded), np.uint8), np.cumsum(sizes)
+        offset = np.arange(len(text)) - np.repeat(last - sizes, sizes)
+        start, end, piece = self.edges(text, np.repeat(sizes, sizes) - offset)
+
+        # A state is a place after a byte. States are numbered by their distance from the part's start,
+        # so that all parts are filtered forward together, one distance after the other.
+        by_distance = np.argsort(offset, kind="stable")
+        state_of = np.empty(len(text), np.int64)
+        state_of[by_distance] = np.arange(len(text))
+        order = np.argsort((state_of[end - 1] << 8) + end - start)
+        start, end, piece = start[order], end[order], piece[order]
+        target = state_of[end - 1]
+        origin = np.where(offset[start] > 0, state_of[start - 1], -1)
+        begins = np.flatnonzero(np.diff(target, prepend=-1))
+        sizes = np.diff(begins, append=len(target))
+        group = np.repeat(np.arange(len(begins)), sizes)
+        states = target[begins]
+        levels = np.searchsorted(states, np.cumsum(np.bincount(offset))) if len(text) else []
+        reached = np.full(len(text) + 1, -np.inf)
+        reached[-1] = 0.0  # every part begins here
+        chance, own = np.empty(len(target)), self.log_weight[piece]
+        a = 0
+        for b in levels:
+            if a < b:
+                e = slice(begins[a], begins[b] if b < len(begins) else len(target))
+                at, here = begins[a:b] - begins[a], group[e] - a
+                weight = reached[origin[e]] + own[e]
+                most = np.maximum(np.maximum.reduceat(weight, at), -1e300)
+                weight = np.exp(weight - most[here])
+                total = np.maximum(np.add.reduceat(weight, at), 1e-300)
+                reached[states[a:b]] = most + np.log(total)
+                chance[e] = weight / total[here]
+                a = b
+
+        # Chances become whole numbers, so that running sums over all states are exact.
+        upto = np.cumsum(np.rint(chance * _DRAWS).astype(np.int64))
+        upto += target * _DRAWS - np.repeat(np.append(0, upto)[begins], sizes)
+        upto[begins + sizes - 1] = (states + 1) * _DRAWS
+        return self._walk(state_of[last - 1][which], seeds, upto, piece, origin)
+
+    @staticmethod
+    def _walk(state, seeds, upto, piece, origin) -> tuple[np.ndarray, np.ndarray]:
+        """From each part's end to its start, choose an edge by its chance at every state."""
+        lengths, steps, alive = np.zeros(len(state), np.int64), [], np.argsort(state)
+        state = state[alive]
         while len(alive):
-            draws = _uniform(seeds[alive] + np.uint64(len(steps)))
-            edge = np.searchsorted(cumulative, state + draws, side="right")
+            draws = (_mixed(seeds[alive] + np.uint64(len(steps))) >> np.uint64(34)).astype(np.int64)
+            edge = np.searchsorted(upto, state * _DRAWS + draws, side="right")
             steps.append((alive, piece[edge]))
             lengths[alive] += 1
             state = origin[edge]
-            go_on = state >= 0
-            alive, state = alive[go_on], state[go_on]
-        last = np.cumsum(lengths) - 1
+            going = state >= 0
+            alive, state = alive[going], state[going]
+        end = np.cumsum(lengths) - 1
         out = np.empty(int(lengths.sum()), np.int32)
         for i, (parts, ids) in enumerate(steps):
-            out[last[parts] - i] = ids
+            out[end[parts] - i] = ids
         return out, lengths
 
 
+def _extended(hashes: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """The hashes of strings that go on by one more byte."""
+    hashes = (hashes + byte + np.uint64(1)) * _MULTIPLIER
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -127,11 +167,6 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _uniform(x: np.ndarray) -> np.ndarray:
-    """Numbers in [0, 1) from 64-bit seeds, exact to 2^-24 so that adding a state number keeps them apart."""
-    return (_mixed(x) >> np.uint64(40)) * 2.0**-24
-
-
 def encode_sampled(
     docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", power: float = 1.0, seed: int = 0, keep: list[str] | None = None
 ) -> DataFrame:
@@ -147,23 +182,22 @@ def encode_sampled(
     )
 
     def run(batches):
-        lattice = PieceLattice(model, power)
+        vocabulary = Vocabulary(model, power)
         for batch in batches:
             texts = batch.column(len(kept)).to_pylist()
             seeds = _mixed(batch.column(len(kept) + 1).to_numpy().view(np.uint64))
-            ids, counts, group, done = [], np.zeros(len(texts), np.int64), [], 0
+            counts, ids = np.zeros(len(texts), np.int64), []
+            parts, rows, draws = [], [], []
             for i, t in enumerate(texts):
-                parts = PARTS.findall(t) if t else []
-                done += len(parts)
-                ends = np.fromiter(map(lattice.end_of, parts), np.int64, len(parts))
-                group.append((i, ends, seeds[i] + (np.arange(len(parts), dtype=np.uint64) << np.uint64(24))))
-                if done >= MAX_PARTS or len(lattice.piece) > MAX_EDGES or i == len(texts) - 1:
-                    drawn, lengths = lattice.sample(np.concatenate([g[1] for g in group]), np.concatenate([g[2] for g in group]))
+                own = PARTS.findall(t) if t else []
+                parts += own
+                rows.append(np.full(len(own), i))
+                draws.append(seeds[i] + (np.arange(len(own), dtype=np.uint64) << np.uint64(24)))
+                if parts and (len(parts) >= MAX_PARTS or i == len(texts) - 1):
+                    drawn, lengths = vocabulary.sample(parts, np.concatenate(draws))
                     ids.append(drawn)
-                    np.add.at(counts, np.repeat([g[0] for g in group], [len(g[1]) for g in group]), lengths)
-                    group, done = [], 0
-                    if len(lattice.piece) > MAX_EDGES:
-                        lattice.clear()
+                    np.add.at(counts, np.concatenate(rows), lengths)
+                    parts, rows, draws = [], [], []
             offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             missing = pa.array([t is None for t in texts], pa.bool_())
             values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
@@ -179,7 +213,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces", into
     at = kept.index(pieces)
 
     def run(batches):
-        spelled = PieceLattice(model).bytes_of
+        spelled = Vocabulary(model).bytes_of
         for batch in batches:
             ids = batch.column(at)
             texts = [b"".join(map(spelled.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in ids]
