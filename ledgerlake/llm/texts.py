@@ -6,6 +6,7 @@ other than space and the control characters 0x09-0x0D, which is exactly what ``b
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -16,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
+from ledgerlake.sources.storage import work_root
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINISH = np.uint64(0xD6E8FEB86659FD93)
 
@@ -24,6 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The table written as Parquet to the shared work folder and read back, cut off from its plan."""
+    path = f"{work_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_text_columns(
     df: DataFrame,
     compute: Callable[[list[bytes | None]], Sequence],
