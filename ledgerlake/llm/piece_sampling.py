@@ -13,6 +13,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -22,8 +23,8 @@ from ledgerlake.llm.texts import read_table
 
 #: Pieces never cross these parts: a line break, or a word with the spaces before it.
 PARTS = re.compile(r"\n| *[^ \n]+| +")
-#: Parts whose lattices are built and drawn from at once.
-MAX_PARTS = 1_000_000
+#: Parts whose lattices are built and drawn from at once; bounds a task's memory.
+MAX_PARTS = 150_000
 
 #: Steps in which a draw between 0 and 1 is made.
 _DRAWS = 1 << 30
@@ -52,6 +53,7 @@ class Vocabulary:
             else:
                 self.bytes_of.append(piece.replace("▁", " ").encode())
                 pieces[self.bytes_of[i]] = i
+        self.sizes = np.fromiter(map(len, self.bytes_of), np.int64)
         self.log_weight = -power * np.log(np.arange(len(self.bytes_of)) + 3.0)
         self.beginnings = []  # per length: sorted hashes of all beginnings, and the piece each one is, or -1
         for n in range(1, max(map(len, pieces)) + 1):
@@ -63,6 +65,14 @@ class Vocabulary:
             order = np.argsort(hashes)
             self.beginnings.append((hashes[order], np.fromiter(found.values(), np.int32)[order]))
 
+    def spell(self, ids: np.ndarray, offsets: np.ndarray, missing: pa.Array) -> pa.Array:
+        """The texts whose pieces lie between neighbouring ``offsets``; null where ``missing``."""
+        ids = ids[offsets[0] : offsets[-1]]
+        spelled = b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[offsets - offsets[0]].astype(np.int32)
+        texts = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
+        return pc.if_else(missing, pa.scalar(None, pa.string()), texts)
+
     def edges(self, text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pieces in ``text`` as (start, end, piece); ``room`` is the number of bytes left in each part."""
         starts, ends, ids = [], [], []
@@ -168,15 +178,24 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def encode_sampled(
-    docs: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", power: float = 1.0, seed: int = 0, keep: list[str] | None = None
+    docs: DataFrame,
+    model: bytes,
+    key: str = "doc_id",
+    text: str = "text",
+    power: float = 1.0,
+    seed: int = 0,
+    keep: list[str] | None = None,
+    decoded: str | None = None,
 ) -> DataFrame:
     """The columns ``keep`` (default: all) with ``pieces``, a sampled segmentation as piece numbers.
 
     The draws depend on the key, ``seed`` and the place in the text alone. A null text has null pieces,
     an empty one none. Rows with equal keys and texts get equal pieces. ``model`` is the content of a
-    SentencePiece model file with byte pieces. An existing column ``pieces`` is replaced.
+    SentencePiece model file with byte pieces. ``decoded`` names a further column for the text that the
+    pieces spell, decoded in the same pass. An existing column with the name of a new one is replaced.
     """
-    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "pieces"]
+    added = ["pieces", *([decoded] if decoded else [])]
+    kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in map(str.lower, added)]
     source = docs.select(
         *(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("__text"), F.xxhash64(F.lit(seed), F.col(f"`{key}`")).alias("__seed")
     )
@@ -186,25 +205,28 @@ def encode_sampled(
         for batch in batches:
             texts = batch.column(len(kept)).to_pylist()
             seeds = _mixed(batch.column(len(kept) + 1).to_numpy().view(np.uint64))
-            counts, ids = np.zeros(len(texts), np.int64), []
-            parts, rows, draws = [], [], []
+            first, parts, sizes, draws = 0, [], [0], []
             for i, t in enumerate(texts):
                 own = PARTS.findall(t) if t else []
                 parts += own
-                rows.append(np.full(len(own), i))
+                sizes.append(len(own))
                 draws.append(seeds[i] + (np.arange(len(own), dtype=np.uint64) << np.uint64(24)))
-                if parts and (len(parts) >= MAX_PARTS or i == len(texts) - 1):
-                    drawn, lengths = vocabulary.sample(parts, np.concatenate(draws))
-                    ids.append(drawn)
-                    np.add.at(counts, np.concatenate(rows), lengths)
-                    parts, rows, draws = [], [], []
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            missing = pa.array([t is None for t in texts], pa.bool_())
-            values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32), pa.int32())
-            pieces = pa.ListArray.from_arrays(pa.array(offsets), values, mask=missing)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pieces], [*kept, "pieces"])
-
-    return source.mapInArrow(run, source.select(*(F.col(f"`{c}`") for c in kept)).schema.add("pieces", ArrayType(IntegerType())))
+                if len(parts) < MAX_PARTS and i < len(texts) - 1:
+                    continue
+                draws = np.concatenate(draws)
+                sampled = [vocabulary.sample(parts[j : j + MAX_PARTS], draws[j : j + MAX_PARTS]) for j in range(0, len(parts), MAX_PARTS)]
+                ids = np.concatenate([np.empty(0, np.int32), *(x for x, _ in sampled)])
+                lengths = np.concatenate([[0], *(x for _, x in sampled)]).astype(np.int64)
+                offsets = np.cumsum(lengths)[np.cumsum(sizes)].astype(np.int32)
+                missing = pa.array([t is None for t in texts[first : i + 1]], pa.bool_())
+                pieces = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids), mask=missing)
+                rows = batch.slice(first, i + 1 - first)
+                texts_again = [vocabulary.spell(ids, offsets, missing)] if decoded else []
+                yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], pieces, *texts_again], [*kept, *added])
+                first, parts, sizes, draws = i + 1, [], [0], []
+
+    fields = [StructField("pieces", ArrayType(IntegerType())), StructField(decoded or "", StringType())]
+    return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *fields[: len(added)]]))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces", into: str = "decoded") -> DataFrame:
@@ -213,12 +235,11 @@ def decode_pieces(encoded: DataFrame, model: bytes, pieces: str = "pieces", into
     at = kept.index(pieces)
 
     def run(batches):
-        spelled = Vocabulary(model).bytes_of
+        vocabulary = Vocabulary(model)
         for batch in batches:
             ids = batch.column(at)
-            texts = [b"".join(map(spelled.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in ids]
-            columns = [*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, [*kept, into])
+            texts = vocabulary.spell(ids.values.to_numpy(), ids.offsets.to_numpy(), ids.is_null()) if len(ids) else pa.array([], pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*kept, into])
 
     source = encoded.select(*(F.col(f"`{c}`") for c in kept))
     return source.mapInArrow(run, StructType([*source.schema, StructField(into, StringType())]))
@@ -238,7 +259,7 @@ def default_model() -> bytes:
 def sampled_pieces_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding gives back its text."""
     model = default_model()
-    encoded = encode_sampled(read_table(spark, root, "documents"), model, keep=["doc_id", "text"])
-    return decode_pieces(encoded, model).select(
+    encoded = encode_sampled(read_table(spark, root, "documents"), model, keep=["doc_id", "text"], decoded="decoded")
+    return encoded.select(
         "doc_id", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "pieces", F.expr("text <=> decoded").alias("lossless")
     )

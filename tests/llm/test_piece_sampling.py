@@ -25,6 +25,7 @@ def test_round_trip_and_repeatability(spark, documents, model):
     found = {r.doc_id: r for r in decode_pieces(encoded, model).collect()}
     assert [found[i].decoded for i in range(len(TEXTS))] == TEXTS
     assert found[0].pieces is None and found[1].pieces == []
+    assert {r.doc_id: r.text for r in encode_sampled(docs, model, decoded="text").collect()} == dict(enumerate(TEXTS))
     alone = encode_sampled(docs.where("doc_id in (5, 7)").repartition(1), model).collect()
     assert all(r.pieces == found[r.doc_id].pieces for r in alone)
     other = encode_sampled(docs, model, seed=1).where("doc_id = 7").first()
