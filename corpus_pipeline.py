@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import find_passages
-from ledgerlake.llm.piece_sampling import decode_pieces, default_model, encode_sampled
+from ledgerlake.llm.piece_sampling import default_model, encode_sampled
 from ledgerlake.llm.quality_rules import judge_quality
 from ledgerlake.llm.simhash import drop_near_duplicates
 from ledgerlake.llm.substring_dedup import remove_repeated_passages
@@ -46,8 +46,7 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with sampled pieces; the text returned is the one decoded from them."""
-    model = default_model()
-    return decode_pieces(encode_sampled(docs, model).drop("text"), model, into="text")
+    return encode_sampled(docs, default_model(), decoded="text")
 
 
 STAGES = [
