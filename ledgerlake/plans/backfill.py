@@ -8,9 +8,9 @@ surrogate keys come out exactly as the nightly loads would leave them. Facts of
 are then staged and resolved in one pass, each row against the versions current when its
 own date was loaded.
 
-The range is processed in chunks of consecutive dates holding a bounded number of orders.
-After a chunk, its dimensions are published, its fact partitions replaced and every date in
-it recorded as completed, so a stopped backfill resumes after the last completed chunk
+Dimensions are built once for the whole range, and the order lines are staged in one pass and
+stored by year. Facts are then loaded year by year: a year's partitions are replaced and its
+dates recorded as completed, so a stopped backfill loses at most one year's facts and resumes
 without duplicates.
 """
 
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import as_date
 from ledgerlake.operators.history import Schedule, scd1_history
+from ledgerlake.operators.scd import MergeError
 from ledgerlake.plans import warehouse as w
+from ledgerlake.plans.reports import late_dates, late_order_reload
 from ledgerlake.sources import Tables, storage
 
 DEFAULT_START, DEFAULT_END = dt.date(2020, 1, 1), dt.date(2023, 12, 31)
@@ -54,9 +56,8 @@ def city_versions(src: Tables) -> DataFrame:
 
 
 def load_cities(wh: w.Warehouse, src: Tables, loads: list[tuple[dt.datetime, dt.date]]) -> DataFrame:
-    marker = wh.path("progress", "cities_history")
-    done = sorted(n for n in storage.list_names(wh.spark, marker) if len(n) == 10)
-    remaining = [ld for ld in loads if not done or ld[1].isoformat() > done[-1]]
+    done = w.published_loads(wh, "cities")
+    remaining = [ld for ld in loads if not done or ld[1] > done[-1]]
     if remaining:
         state = wh.dim("cities") if storage.current_version(wh.spark, wh.path("dim", "cities")) else None
         dim = scd1_history(
@@ -64,8 +65,7 @@ def load_cities(wh: w.Warehouse, src: Tables, loads: list[tuple[dt.datetime, dt.
             business_key=list(w.CITIES.business_key), overwrite=list(w.CITIES.attributes), state=state,
         )
         w.quality.require_no_rows(w.quality.primary_key_violations(dim, "cities", ["city_key"]), "city keys")
-        storage.replace(dim.select(*w.CITIES.columns), wh.path("dim", "cities"), w._struct(wh.spark, w.CITIES.schema))
-        storage.write_text(wh.spark, f"{marker}/{remaining[-1][1].isoformat()}", "done")
+        w.publish_load(wh, w.CITIES, dim.select(*w.CITIES.columns), remaining[-1][1])
     return wh.dim("cities")
 
 
@@ -75,64 +75,31 @@ def load_dimensions(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
     for spec in (w.CUSTOMERS, w.PRODUCTS, w.SUPPLIERS):
         w.replay_history(wh, spec, w.source_versions(src, spec), loads, chunk=len(loads))
     load_cities(wh, src, loads)
-    if storage.current_version(wh.spark, wh.path("dim", "salespeople")) is None:
-        wh.merge_and_load(w.SALESPEOPLE, w.salespeople_extract(src.people), loads[0][1])
+    wh.merge_and_load(w.SALESPEOPLE, w.salespeople_extract(src.people), loads[-1][1])
     wh.add_calendar(dates[0], dates[-1])
 
 
-def load_facts(src: Tables, wh: w.Warehouse, orders: DataFrame, lines: DataFrame | None = None) -> None:
-    """Stage the given orders (with ``lines``, default all order lines), resolve them against the
-    stored dimensions as of each order's own load date, and replace their dates' partitions."""
-    facts, rejects = w.build_facts(w.stage_orders(src, orders, lines), {n: wh.dim(n) for n in w.DIMENSIONS})
-    wh.store_facts(storage.replace(facts, wh.path("preload", "facts")), rejects)
-
-
-def load_chunk(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> None:
-    """Dimensions through the chunk's last night, then the chunk's facts, then progress markers."""
-    load_dimensions(src, wh, dates)
-    load_facts(src, wh, src.sales_orders.filter(F.col("order_date").isin(dates)))
-    wh.mark_done(*dates)
-
-
-# Orders per chunk: bounds the work of one chunk's jobs and the work lost to a stop.
-MAX_ORDERS_PER_CHUNK = 20_000_000
-
-
-def plan_chunks(src: Tables, dates: list[dt.date], max_orders: int = MAX_ORDERS_PER_CHUNK) -> list[list[dt.date]]:
-    """Consecutive order dates grouped so that each chunk holds at most ``max_orders`` orders
-    (a single date larger than that is a chunk of its own). Needs one small aggregation: the
-    order count per date, at most one row per calendar day."""
-    counts = {
-        r.order_date: r["count"]
-        for r in src.sales_orders.filter(F.col("order_date").isin(dates)).groupBy("order_date").count().collect()
-    }
-    chunks: list[list[dt.date]] = []
-    held = 0
-    for d in dates:
-        n = counts.get(d, 0)
-        if chunks and held + n <= max_orders:
-            chunks[-1].append(d)
-            held += n
-        else:
-            chunks.append([d])
-            held = n
-    return chunks
-
-
-def run_backfill(
-    src: Tables, wh: w.Warehouse, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
-    max_orders_per_chunk: int = MAX_ORDERS_PER_CHUNK,
-) -> DataFrame:
-    """Load every order date in [start, end] in date order; resumes after completed chunks.
-
-    Returns all stored facts of the range joined back to their dimension rows.
+def run_backfill(src: Tables, wh: w.Warehouse, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+    """Load every order date in [start, end] in date order; resumes after completed years.
+
+    Returns all stored facts of the range joined back to their dimension rows. Dates before the first
+    loaded one are refused: the dimensions no longer hold the versions of that time.
     """
     start, end = as_date(start), as_date(end)
-    done = set(wh.done_dates())
+    done = wh.done_dates()
     dates = order_dates(src, start, end)
-    todo = [d for d in dates if d not in done]
-    for part in plan_chunks(src, todo, max_orders_per_chunk) if todo else []:
-        load_chunk(src, wh, part)
+    todo = sorted(set(dates) - set(done))
+    if todo:
+        if done and todo[0] < done[0]:
+            raise MergeError(f"{todo[0]} lies before the first loaded date {done[0]}")
+        load_dimensions(src, wh, todo)
+        orders = src.sales_orders.filter(F.col("order_date").isin(todo))
+        staged = w.stage_orders(src, orders).withColumn("year", F.year("order_date"))
+        staged = storage.replace(staged, wh.path("stage", "orders"), partition_by=["year"])
+        for year in sorted({d.year for d in todo}):
+            days = [d for d in todo if d.year == year]
+            wh.load_orders(staged.filter(F.col("year") == year), days)
+            wh.mark_done(*days)
     keys = [int(d.strftime("%Y%m%d")) for d in dates]
     return wh.facts_with_names().filter(F.col("date_key").between(min(keys), max(keys)) if keys else F.lit(False))
 
@@ -145,7 +112,21 @@ def reload_dates(src: Tables, wh: w.Warehouse, dates: list[dt.date]) -> DataFram
     """Rebuild the facts of already loaded dates (for example those with late edits) in one
     set-based pass against the stored dimensions, replacing only those dates' partitions."""
     if dates:
-        load_facts(src, wh, src.sales_orders.filter(F.col("order_date").isin(list(dates))))
+        wh.load_orders(w.stage_orders(src, src.sales_orders.filter(F.col("order_date").isin(list(dates)))), dates)
         wh.mark_done(*dates)
     keys = [int(d.strftime("%Y%m%d")) for d in dates]
     return wh.facts_with_names(keys)
+
+
+def late_order_reload_job(spark: SparkSession, root: str, wh: w.Warehouse | None = None) -> DataFrame:
+    """Report the order dates edited after their load and load them again into the warehouse (by
+    default a new one, which then holds those dates alone)."""
+    src = Tables(spark, root)
+    report = late_order_reload(src.sales_orders, src.order_lines)
+    late = late_dates(report)
+    if late:
+        if wh is None:
+            wh = w.Warehouse(spark, w.new_work_dir(spark, "late_orders"))
+            load_dimensions(src, wh, late)
+        reload_dates(src, wh, late)
+    return report

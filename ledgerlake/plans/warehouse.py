@@ -319,7 +319,7 @@ class Warehouse:
         path = self.path("fact", "orders")
         if not storage.list_names(self.spark, path):
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.parquet(path).select(*FACT_COLUMNS)
+        return self.spark.read.parquet(path).select(*FACT_COLUMNS).filter(F.col("customer_key").isNotNull())
 
     def rejects(self) -> DataFrame:
         path = self.path("rejects", "orders")
@@ -327,13 +327,14 @@ class Warehouse:
             return self.spark.createDataFrame([], "order_date date, customer_name string, city_name string, "
                                               "item_name string, supplier_name string, logon_name string, "
                                               "quantity int, reason string")
-        return self.spark.read.parquet(path).select(*REJECT_COLUMNS)
+        return self.spark.read.parquet(path).select(*REJECT_COLUMNS).filter(F.col("reason").isNotNull())
 
     def write_stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a stage; an empty extract fails before anything is written."""
-        if df.isEmpty():
+        """Replace a stage; an empty extract stops the load before any dimension or fact changes."""
+        stored = storage.replace(df, self.path("stage", name))
+        if stored.isEmpty():
             raise quality.QualityError(f"empty extract: {name}")
-        return storage.replace(df, self.path("stage", name))
+        return stored
 
     # dimensions -------------------------------------------------------------
     def merge_dimension(self, spec: Dimension, stage: DataFrame, as_of: dt.date) -> DataFrame:
@@ -371,29 +372,38 @@ class Warehouse:
             ("customer_key", "customers"), ("city_key", "cities"), ("product_key", "products"),
             ("salesperson_key", "salespeople"), ("supplier_key", "suppliers"), ("date_key", "date"),
         ]
-        found = [
-            quality.orphans(facts, "fact_orders", "date_key", col, self.dim(name), col if name != "date" else "date_key")
-            for col, name in checks
-        ]
+        found = []
+        for column, name in checks:
+            # One row per key value: the check's size follows the dimensions, not the facts.
+            keys = facts.groupBy(F.col(column).alias("key")).agg(F.min("date_key").alias("day"))
+            missing = quality.orphans(keys, "fact_orders", "day", "key", self.dim(name), column)
+            found.append(missing.withColumn("relation", F.lit(f"fact_orders.{column}")))
         return reduce(DataFrame.unionByName, found)
 
-    def store_facts(self, facts: DataFrame, rejects: DataFrame | None = None) -> None:
-        """Replace the loaded dates' fact partitions (and reject partitions); other dates stay.
+    def load_orders(self, stage: DataFrame, dates: list[dt.date]) -> None:
+        """Resolve staged order rows of the given dates and replace those dates' facts and rejects."""
+        dims = {name: self.dim(name) for name in DIMENSIONS}
+        judged = storage.replace(judge_orders(stage, dims), self.path("preload", "facts"))
+        self.store_facts(*split_judged(judged), dates)
+
+    def store_facts(self, facts: DataFrame, rejects: DataFrame, dates: list[dt.date]) -> None:
+        """Replace the fact and reject partitions of every loaded date; other dates stay.
 
         Every key must match its dimension and the date key a calendar row, else nothing is written.
         """
+        if not dates:
+            return
         quality.require_no_rows(self.fact_orphans(facts), "fact keys without dimension rows")
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        if rejects is not None:
-            (
-                rejects.select(*REJECT_COLUMNS).repartition(n, "order_date").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic").partitionBy("order_date")
-                .parquet(self.path("rejects", "orders"))
-            )
+        days = self.spark.createDataFrame([(as_date(d),) for d in dates], "order_date date")
+        self._replace_days(rejects.select(*REJECT_COLUMNS), days, "order_date", "rejects")
+        self._replace_days(facts.select(*FACT_COLUMNS), days.select(date_key("order_date").alias("date_key")), "date_key", "fact")
+
+    def _replace_days(self, rows: DataFrame, days: DataFrame, column: str, kind: str) -> None:
+        """Overwrite the partitions of ``days``. Each gets one row of NULLs, which readers skip, so that
+        a day left without rows is replaced too; a large day is written by several tasks."""
         (
-            facts.select(*FACT_COLUMNS).repartition(n, "date_key").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy("date_key")
-            .parquet(self.path("fact", "orders"))
+            rows.unionByName(days, allowMissingColumns=True).hint("rebalance", column).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(kind, "orders"))
         )
 
     def facts_with_names(self, date_keys: list[int] | None = None) -> DataFrame:
@@ -450,11 +460,9 @@ def _versioned_lookup(staged: DataFrame, dim: DataFrame, key_col: str, name_col:
     return staged.join(d, cond, "left").drop("__dk", "__s", "__e")
 
 
-def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Resolve staged order rows (of one or many dates) to facts; the rest become rejects with
-    the first failing reason. Each staged row yields exactly one fact or one reject, so facts
-    plus rejects equal the stage.
-    """
+def judge_orders(stage: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Staged order rows (of one or many dates) with their dimension keys and, where a row cannot
+    become a fact, the first reason. Each staged row gives exactly one row."""
     s = stage.select(
         *ORDER_STAGE_COLUMNS,
         F.date_add("order_date", 1).alias("__as_of"),
@@ -494,7 +502,12 @@ def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame
         .when(F.col("salesperson_key").isNull(), "salesperson")
         .when(F.col("supplier_key").isNull(), "supplier")
     )
-    judged = joined.withColumn("reason", reason)
+    keys = ["customer_key", "city_key", "product_key", "salesperson_key", "supplier_key"]
+    return joined.withColumn("reason", reason).select(*REJECT_COLUMNS, "unit_price", "tax_rate", *keys)
+
+
+def split_judged(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts with their totals, and rejects with their reasons."""
     facts = judged.filter(F.col("reason").isNull()).select(
         "customer_key", "city_key", "product_key", "salesperson_key", "supplier_key",
         date_key("order_date").alias("date_key"),
@@ -502,8 +515,12 @@ def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame
         line_total_before_tax("quantity", "unit_price").alias("total_before_tax"),
         line_total_after_tax("quantity", "unit_price", "tax_rate").alias("total_after_tax"),
     )
-    rejects = judged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return facts, rejects
+    return facts, judged.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def build_facts(stage: DataFrame, dims: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Facts and rejects of staged order rows; together they equal the stage."""
+    return split_judged(judge_orders(stage, dims))
 
 
 # ------------------------------------------------------------------ the nightly load
@@ -527,8 +544,7 @@ def run_daily_load(src: Tables, wh: Warehouse, order_date: dt.date, stop_after:
         "salespeople": salespeople_extract(src.people),
         "orders": orders_extract(src, order_date),
     }
-    quality.require_non_empty(quality.row_counts(wh.spark, extracts))
-    stages = {name: storage.replace(df, wh.path("stage", name)) for name, df in extracts.items()}
+    stages = {name: wh.write_stage(name, df) for name, df in extracts.items()}
     _stop(stop_after, "extracts")
 
     wh.merge_and_load(CITIES, city_stage(stages["customers"]), as_of)
@@ -541,10 +557,7 @@ def run_daily_load(src: Tables, wh: Warehouse, order_date: dt.date, stop_after:
     wh.add_calendar(order_date, order_date)
     _stop(stop_after, "calendar")
 
-    dims = {name: wh.dim(name) for name in DIMENSIONS}
-    facts, rejects = build_facts(stages["orders"], dims)
-    facts = storage.replace(facts, wh.path("preload", "facts"))
-    wh.store_facts(facts, rejects)
+    wh.load_orders(stages["orders"], [order_date])
     wh.mark_done(order_date)
     _stop(stop_after, "facts")
     return wh.facts_with_names([int(order_date.strftime("%Y%m%d"))])
@@ -632,7 +645,7 @@ def audit_history(dim: DataFrame, key_col: str, name_col: str) -> DataFrame:
     w = Window.partitionBy("business_key").orderBy("start_date", "surrogate_key").rowsBetween(Window.unboundedPreceding, -1)
     far = F.lit(dt.date(9999, 12, 31))
     overlap = (
-        d.filter(F.col("business_key").isNotNull())
+        d.filter(F.col("business_key").isNotNull() & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
         .withColumn("__prev_end", F.max(F.coalesce("end_date", far)).over(w))
         .filter(F.col("__prev_end").isNotNull() & (F.col("start_date") <= F.col("__prev_end")))
         .select(F.lit("overlap").alias("problem"), "business_key", "surrogate_key", "start_date")
@@ -843,23 +856,16 @@ def fact_orders_rejects_job(spark: SparkSession, root: str, order_date: dt.date
 
 
 def fact_orders_load_job(spark: SparkSession, root: str, d1: dt.date | None = None, d2: dt.date | None = None) -> DataFrame:
-    """Load D1's facts, then D2's, then D1's again into one fact table; each day's keys are
-    checked against the dimensions it was built from before its partition is replaced."""
-    src = _src(spark, root)
+    """Load D1's facts, then D2's, then D1's again into one warehouse, whose dimensions were merged
+    for both dates in date order; each day's keys are those current when that day was loaded."""
+    src, wh = _src(spark, root), _wh(spark, "fact_load")
     d1 = d1 or latest_order_date(src)
     d2 = d2 or earliest_order_date(src)
-    facts_root = new_work_dir(spark, "fact_load")
-    for i, day in enumerate([d1, d2, d1]):
-        wh = Warehouse(spark, f"{facts_root}/day-{i}")
-        dims = dims_for_day(src, wh, day)
-        facts, rejects = build_facts(wh.write_stage("orders", orders_extract(src, day)), dims)
-        facts = storage.replace(facts, wh.path("preload", "facts"))
-        quality.require_no_rows(wh.fact_orphans(facts), "fact keys without dimension rows")
-        (
-            facts.repartition("date_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date_key").parquet(f"{facts_root}/fact_orders")
-        )
-    return spark.read.parquet(f"{facts_root}/fact_orders").select(*FACT_COLUMNS)
+    for day in sorted({d1, d2}):
+        dims_for_day(src, wh, day)
+    for day in (d1, d2, d1):
+        wh.load_orders(wh.write_stage("orders", orders_extract(src, day)), [day])
+    return wh.facts()
 
 
 def daily_warehouse_load_job(spark: SparkSession, root: str, order_date: dt.date | None = None) -> DataFrame:
@@ -939,16 +945,30 @@ def suppliers_extract_versions(suppliers: DataFrame) -> DataFrame:
     )
 
 
+def published_loads(wh: Warehouse, name: str) -> list[dt.date]:
+    """Last load dates of the history chunks whose dimension version was committed, in order."""
+    marker = wh.path("progress", f"{name}_history")
+    days = [n for n in storage.list_names(wh.spark, marker) if len(n) == 10]
+    versions = {n: storage.read_text(wh.spark, f"{marker}/{n}") for n in days}
+    return sorted(dt.date.fromisoformat(n) for n, v in versions.items() if v and storage.exists(wh.spark, f"{wh.path('dim', name)}/{v}/_SUCCESS"))
+
+
+def publish_load(wh: Warehouse, spec: Dimension, dim: DataFrame, last: dt.date) -> None:
+    """Publish a dimension that holds all loads up to ``last``, recording its version beforehand."""
+    table = wh.path("dim", spec.name)
+    storage.write_text(wh.spark, f"{wh.path('progress', f'{spec.name}_history')}/{last.isoformat()}", storage.next_version(wh.spark, table))
+    storage.replace(dim, table, _struct(wh.spark, spec.schema))
+
+
 def replay_history(
     wh: Warehouse, spec: Dimension, versions: DataFrame, loads: list[tuple[dt.datetime, dt.date]], chunk: int = 12
 ) -> DataFrame:
     """Apply a schedule of snapshot loads to a stored Type 2 dimension, ``chunk`` loads per job.
 
-    After each chunk the dimension is published and the chunk's last load date recorded, so a
-    stopped replay resumes after the last completed load instead of starting over.
+    Each chunk's last load date is recorded with the version about to be published. It counts as done
+    once that version is committed, so a replay stopped at any point resumes after its last chunk.
     """
-    marker = wh.path("progress", f"{spec.name}_history")
-    done = sorted(dt.date.fromisoformat(n) for n in storage.list_names(wh.spark, marker) if len(n) == 10)
+    done = published_loads(wh, spec.name)
     remaining = [ld for ld in sorted(loads) if not done or ld[1] > done[-1]]
     for i in range(0, len(remaining), chunk):
         part = remaining[i:i + chunk]
@@ -957,8 +977,7 @@ def replay_history(
             versions, Schedule(wh.spark, part), key_col=spec.key_col, name_col=spec.business_key[0],
             tracked=list(spec.attributes), state=state,
         )
-        storage.replace(dim, wh.path("dim", spec.name), _struct(wh.spark, spec.schema))
-        storage.write_text(wh.spark, f"{marker}/{part[-1][1].isoformat()}", "done")
+        publish_load(wh, spec, dim, part[-1][1])
     return wh.dim(spec.name)
 
 

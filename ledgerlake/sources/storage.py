@@ -118,6 +118,12 @@ def read_current(spark: SparkSession, table: str, schema: StructType | None = No
     return reader.parquet(folder)
 
 
+def next_version(spark: SparkSession, table: str) -> str:
+    """Folder name of the version that the next publication of ``table`` writes."""
+    versions = _versions(spark, table)
+    return f"{VERSION_PREFIX}{(versions[-1][0] if versions else 0) + 1:06d}"
+
+
 def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of ``table`` and return its folder.
 
@@ -125,9 +131,7 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     the previous version is kept, so readers never see a partial table.
     """
     spark = df.sparkSession
-    versions = _versions(spark, table)
-    n = versions[-1][0] + 1 if versions else 1
-    folder = f"{table.rstrip('/')}/{VERSION_PREFIX}{n:06d}"
+    folder = f"{table.rstrip('/')}/{next_version(spark, table)}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -138,10 +142,7 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
 def replace(df: DataFrame, table: str, schema: StructType | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Publish ``df`` as the table's new version and return the stored rows read back."""
     folder = publish(df, table, partition_by)
-    reader = df.sparkSession.read
-    if schema is not None and not partition_by:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(folder)
 
 
 def append_rows(df: DataFrame, table: str) -> None:

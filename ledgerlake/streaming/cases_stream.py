@@ -31,7 +31,7 @@ def cases_stream_upsert(
     def apply(batch: DataFrame, batch_id: int) -> None:
         good, bad = _ingest_split(batch)
         write_batch_file(bad, quarantine, batch_id)
-        upsert_partitions(reduce_cases(good), clean_table, [F.lower("location"), "date"], clean_cases_order(), "date")
+        upsert_partitions(reduce_cases(good), clean_table, [F.lower("location"), "date"], clean_cases_order(), "date", batch_id)
 
     run_until_caught_up(stream, apply, checkpoint)
     return read_partitioned(spark, clean_table, CASE_COLUMNS, CLEAN_CASES_SCHEMA)

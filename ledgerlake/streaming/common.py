@@ -41,25 +41,26 @@ def upsert_partitions(
     keys: Sequence[str | Column],
     order: Sequence[Column],
     partition_col: str,
+    batch_id: int,
 ) -> None:
     """Merge ``incoming`` rows into a table partitioned by ``partition_col``, keeping the first
     row per key under ``order``; only the partitions the batch touches are rewritten.
 
-    The touched partitions are read through a semi-join on the partition column (pruned at
-    the scan), merged, checkpointed to cut the read from the write, then replaced with
-    dynamic partition overwrite. Re-applying a batch gives the same table.
+    The touched partitions are read through a semi-join on the partition column (pruned at the
+    scan), merged and stored beside the table before they replace its partitions. A batch that was
+    stopped while it replaced them is repeated from those stored rows, so no earlier row is lost.
     """
     spark = incoming.sparkSession
-    storage.work_root(spark)
-    merged = incoming
-    if has_rows(spark, table):
-        touched = incoming.select(partition_col).distinct()
-        existing = spark.read.parquet(table).join(touched, partition_col, "left_semi").select(*incoming.columns)
-        merged = latest_per_key(existing.unionByName(incoming), keys, order)
-    merged = merged.checkpoint(eager=True)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pending = f"{table}_pending/batch={batch_id}"
+    if not storage.exists(spark, f"{pending}/_SUCCESS"):
+        merged = incoming
+        if has_rows(spark, table):
+            touched = incoming.select(partition_col).distinct()
+            existing = spark.read.parquet(table).join(touched, partition_col, "left_semi").select(*incoming.columns)
+            merged = latest_per_key(existing.unionByName(incoming), keys, order)
+        merged.write.mode("overwrite").parquet(pending)
     (
-        merged.repartition(n, partition_col).write.mode("overwrite")
+        spark.read.schema(incoming.schema).parquet(pending).hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table)
     )
 

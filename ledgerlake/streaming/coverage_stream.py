@@ -54,18 +54,20 @@ def coverage_stream(
         good, bad = _vaccinations_split(batch)
         write_batch_file(bad, f"{out}/quarantine", batch_id)
         incoming = reduce_vaccinations(good)
-        upsert_partitions(incoming, clean_v_table, ["location_key", "date"], vaccination_order(), "date")
+        upsert_partitions(incoming, clean_v_table, ["location_key", "date"], vaccination_order(), "date", batch_id)
         touched = incoming.select("location_key").distinct()
         v = spark.read.parquet(clean_v_table).select(*VACCINATION_COLUMNS).join(touched, "location_key", "left_semi")
         c = clean_c.join(touched, F.lower(clean_c["location"]) == touched["location_key"], "left_semi")
-        cov = coverage_from_clean(c, v).withColumn("location_key", F.lower("location")).checkpoint(eager=True)
+        cov = coverage_from_clean(c, v).withColumn("location_key", F.lower("location"))
+        # One row of NULLs per touched location, skipped on reading, replaces those left without coverage.
+        cov = cov.unionByName(touched, allowMissingColumns=True).checkpoint(eager=True)
         (
-            cov.repartition("location_key").write.mode("overwrite")
+            cov.hint("rebalance", "location_key").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("location_key").parquet(coverage_table)
         )
 
     run_until_caught_up(stream, apply, checkpoint)
-    return read_partitioned(spark, coverage_table, COVERAGE_COLUMNS, COVERAGE_SCHEMA)
+    return read_partitioned(spark, coverage_table, COVERAGE_COLUMNS, COVERAGE_SCHEMA).filter(F.col("location").isNotNull())
 
 
 def coverage_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -1,9 +1,8 @@
 """Order facts loaded continuously as order lines arrive as a stream, late lines included.
 
 Dimensions come from the masters (tables) for every order date, as the backfill builds them.
-Each micro-batch lands its lines (replacing an earlier attempt of the same batch), finds the
-order dates its lines belong to, and rebuilds those dates' facts and rejects from every line
-landed so far, replacing only their partitions. A late line therefore joins its date, and a
+Each micro-batch lands its lines by order date (replacing an earlier attempt of the same batch)
+and rebuilds those dates' facts and rejects from every line landed for them so far, replacing only their partitions. A late line therefore joins its date, and a
 replayed batch adds nothing twice. After all lines have arrived the facts equal the backfill.
 """
 
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.plans import backfill as bf
 from ledgerlake.plans import warehouse as w
-from ledgerlake.sources import SCHEMAS, Tables, new_work_dir, read_stream
-from ledgerlake.streaming.common import run_until_caught_up, write_batch_file
+from ledgerlake.sources import Tables, new_work_dir, read_stream
+from ledgerlake.streaming.common import run_until_caught_up
 
 
 def fact_orders_stream(
@@ -29,13 +28,17 @@ def fact_orders_stream(
     landed = wh.path("landing", "order_lines")
     stream = read_stream(spark, source, "order_lines", max_files_per_trigger)
 
+    orders = src.sales_orders.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_file(batch, landed, batch_id)
-        lines = spark.read.schema(SCHEMAS["order_lines"]).parquet(f"{landed}/batch=*")
-        in_range = src.sales_orders.filter(F.col("order_date").between(F.lit(start), F.lit(end)))
-        dates = in_range.join(batch.select("order_id").distinct(), "order_id", "left_semi").select("order_date").distinct()
-        orders = in_range.join(dates, "order_date", "left_semi")
-        bf.load_facts(src, wh, orders, lines)
+        dated = batch.join(orders.select("order_id", "order_date"), "order_id")
+        dated.write.mode("overwrite").partitionBy("order_date").parquet(f"{landed}/batch={batch_id}")
+        stored = spark.read.schema(dated.schema).parquet(f"{landed}/batch={batch_id}")
+        dates = [r.order_date for r in stored.select("order_date").distinct().collect()]
+        if dates:
+            lines = spark.read.schema(dated.schema).option("basePath", landed).parquet(f"{landed}/batch=*")
+            of_dates = F.col("order_date").isin(dates)
+            wh.load_orders(w.stage_orders(src, orders.filter(of_dates), lines.filter(of_dates)), dates)
 
     run_until_caught_up(stream, apply, checkpoint)
     return wh.facts_with_names()
