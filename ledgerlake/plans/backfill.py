@@ -130,3 +130,33 @@ def late_order_reload_job(spark: SparkSession, root: str, wh: w.Warehouse | None
             load_dimensions(src, wh, late)
         reload_dates(src, wh, late)
     return report
+
+
+def revenue_by_customer_version(wh: w.Warehouse) -> DataFrame:
+    """Facts and revenue of every stored customer version, and how many of its facts were loaded on a
+    day when it was not current (none in a correct warehouse)."""
+    days = wh.facts().groupBy("customer_key", "date_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_before_tax").alias("before_tax"), F.sum("total_after_tax").alias("after_tax")
+    )
+    loaded = F.date_add(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), 1)
+    misplaced = (loaded < F.col("start_date")) | (loaded > F.col("end_date"))
+
+    def total(column, kind: str):
+        return F.coalesce(F.sum(column), F.lit(0)).cast(kind)
+
+    return (
+        wh.dim("customers").join(days, "customer_key", "left")
+        .groupBy("customer_key", "customer_name", "start_date", "end_date")
+        .agg(
+            total("n", "bigint").alias("facts"),
+            total("before_tax", "decimal(28,2)").alias("revenue_before_tax"),
+            total("after_tax", "decimal(28,2)").alias("revenue_after_tax"),
+            total(F.when(misplaced, F.col("n")), "bigint").alias("misplaced_facts"),
+        )
+    )
+
+
+def revenue_by_customer_version_job(spark: SparkSession, root: str) -> DataFrame:
+    wh = w.Warehouse(spark, w.new_work_dir(spark, "customer_revenue"))
+    run_backfill(Tables(spark, root), wh)
+    return revenue_by_customer_version(wh)

@@ -601,6 +601,23 @@ def vaccinations_ingest_job(spark: SparkSession, root: str, out: str | None = No
     return vaccinations_ingest(_vacc(spark, root), f"{out}/clean_vaccinations", f"{out}/vaccinations_quarantine")
 
 
+def seven_day_incidence(cases: DataFrame) -> DataFrame:
+    """New cases and deaths of the last seven calendar days per country and day, from the clean feed."""
+    clean = clean_cases(cases).filter(F.col("continent").isNotNull())
+    day = F.date_diff("date", F.lit("1970-01-01").cast("date"))
+    week = Window.partitionBy(F.lower(F.rtrim("location"))).orderBy(day).rangeBetween(-6, 0)
+    recent = clean.select(
+        "continent", "location", "date", "population",
+        F.sum("new_cases").over(week).alias("cases_7d"), F.sum("new_deaths").over(week).cast("bigint").alias("deaths_7d"),
+    )
+    per_person = F.col("cases_7d") / F.when(F.col("population") != 0, F.col("population"))
+    return recent.withColumn("incidence_7d", per_person * 100000)
+
+
+def seven_day_incidence_job(spark: SparkSession, root: str) -> DataFrame:
+    return seven_day_incidence(scan_table(spark, root, "daily_cases"))
+
+
 def coverage_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return coverage_clean(_cases(spark, root), _vacc(spark, root))
 

@@ -868,6 +868,12 @@ def fact_orders_load_job(spark: SparkSession, root: str, d1: dt.date | None = No
     return wh.facts()
 
 
+def dim_date_load_job(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Load the calendar for the whole span of order dates; days loaded earlier stay."""
+    src = _src(spark, root)
+    return _wh(spark, "dim_date").add_calendar(start or earliest_order_date(src), end or latest_order_date(src))
+
+
 def daily_warehouse_load_job(spark: SparkSession, root: str, order_date: dt.date | None = None) -> DataFrame:
     src = _src(spark, root)
     return run_daily_load(src, _wh(spark, "daily_load"), order_date or latest_order_date(src))
