@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import line_total_after_tax
 from ledgerlake.functions.dates import as_date
 from ledgerlake.operators.history import Schedule, scd1_history
 from ledgerlake.operators.scd import MergeError
@@ -156,6 +157,37 @@ def revenue_by_customer_version(wh: w.Warehouse) -> DataFrame:
     )
 
 
+def warehouse_reconciliation(src: Tables, wh: w.Warehouse, start: dt.date, end: dt.date) -> DataFrame:
+    """Per order date of the range: source rows against stored facts and rejects, and revenue not loaded.
+
+    An order without lines counts as one source row, since it is stored as a reject.
+    """
+    one, money = F.lit(1), "decimal(28,2)"
+    lines = src.order_lines.groupBy("order_id").agg(
+        F.count(one).alias("n"), F.sum(line_total_after_tax("quantity", "unit_price", "tax_rate")).alias("revenue")
+    )
+    orders = src.sales_orders.filter(F.col("order_date").between(F.lit(start), F.lit(end))).select("order_id", "order_date")
+    source = orders.join(lines, "order_id", "left").groupBy("order_date").agg(
+        F.sum(F.coalesce("n", one)).alias("source_rows"), F.sum("revenue").cast(money).alias("source_revenue")
+    )
+    facts = wh.facts().groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("order_date")).agg(
+        F.count(one).alias("facts"), F.sum("total_after_tax").cast(money).alias("fact_revenue")
+    )
+    rejects = wh.rejects().groupBy("order_date").agg(F.count(one).alias("rejects"))
+    days = source.join(facts, "order_date", "left").join(rejects, "order_date", "left").fillna(0)
+    return days.select(
+        "order_date", "source_rows", "facts", "rejects", "source_revenue", "fact_revenue",
+        (F.col("source_revenue") - F.col("fact_revenue")).cast(money).alias("unloaded_revenue"),
+        (F.col("source_rows") == F.col("facts") + F.col("rejects")).alias("balanced"),
+    )
+
+
+def warehouse_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    src, wh = Tables(spark, root), w.Warehouse(spark, w.new_work_dir(spark, "reconciliation"))
+    run_backfill(src, wh)
+    return warehouse_reconciliation(src, wh, DEFAULT_START, DEFAULT_END)
+
+
 def revenue_by_customer_version_job(spark: SparkSession, root: str) -> DataFrame:
     wh = w.Warehouse(spark, w.new_work_dir(spark, "customer_revenue"))
     run_backfill(Tables(spark, root), wh)

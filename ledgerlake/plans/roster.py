@@ -11,10 +11,13 @@ protocols cost no more than a partial count per input partition).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_phone, format_phone, is_valid_phone, text_key
+from ledgerlake.functions.dates import ntz
 from ledgerlake.operators.relational import latest_per_key
 from ledgerlake.plans.duck import ends, tkey
 from ledgerlake.sources import new_work_dir, scan_table, storage
@@ -137,6 +140,24 @@ def roster_all_organisations(patients: DataFrame, phones: DataFrame, roster_tabl
     return storage.replace(roster, roster_table, partition_by=["org_id"]).select("org_id", *ROSTER_COLUMNS)
 
 
+def roster_phone_changes(patients: DataFrame, phones: DataFrame, previous_build: str | dt.datetime) -> DataFrame:
+    """Each roster member's phone now and at the previous build, which knew the numbers stored by then."""
+    known_then = phones.filter(F.col("date_updated") <= ntz(previous_build))
+    previous = valid_outreach_phones(known_then, patients).withColumnRenamed("phone", "previous_phone")
+    members = patients.select("org_id", F.col("master_key").alias("mrn")).distinct()
+    change = (
+        F.when(F.col("phone").eqNullSafe(F.col("previous_phone")), "same")
+        .when(F.col("previous_phone").isNull(), "added")
+        .when(F.col("phone").isNull(), "removed")
+        .otherwise("changed")
+    )
+    return (
+        members.join(previous, "mrn", "left")
+        .join(valid_outreach_phones(phones, patients), "mrn", "left")
+        .select("org_id", "mrn", format_phone("previous_phone").alias("previous_phone"), format_phone("phone").alias("phone"), change.alias("change"))
+    )
+
+
 # ------------------------------------------------------------------ scorecard
 
 # Recommendation endings (case ignored) and the scorecard column each one counts toward.
@@ -150,11 +171,11 @@ MEASURE_CLASSES = [
 SCORECARD_COLUMNS = ["protocol_code", "met", "not_met", "denominator", "exclusion", "exception", "performance_rate"]
 
 
-def classify_recommendations(recommendations: DataFrame) -> DataFrame:
-    """One 0/1 column per class; rows with no class are dropped."""
+def classify_recommendations(recommendations: DataFrame, keep: tuple[str, ...] = ("protocol_code",)) -> DataFrame:
+    """The columns ``keep`` and one 0/1 column per class; rows with no class are dropped."""
     text = F.lower("recommendation")
     flags = [F.endswith(text, F.lit(suffix)).cast("long").alias(name) for suffix, name in MEASURE_CLASSES]
-    classified = recommendations.filter(F.col("recommendation").isNotNull()).select("protocol_code", *flags)
+    classified = recommendations.filter(F.col("recommendation").isNotNull()).select(*keep, *flags)
     any_class = F.lit(False)
     for _, name in MEASURE_CLASSES:
         any_class = any_class | (F.col(name) == 1)
@@ -183,6 +204,24 @@ def measure_scorecard(recommendations: DataFrame) -> DataFrame:
     return score(counts).orderBy("protocol_code")
 
 
+def unmet_measure_outreach(recommendations: DataFrame, patients: DataFrame, phones: DataFrame) -> DataFrame:
+    """Registered patients with a measure whose latest result is not met, with their contact details.
+
+    Only results that are met, not met, excluded or excepted decide; of several at the latest time, one
+    that is not met is enough.
+    """
+    results = classify_recommendations(recommendations, ("master_key", "protocol_code", "recorded_at"))
+    latest = (
+        results.filter(F.greatest("met", "not_met", "exclusion", "exception") == 1)
+        .groupBy(F.col("master_key").alias("mrn"), "protocol_code")
+        .agg(F.max(F.struct("recorded_at", "not_met")).alias("latest"))
+    )
+    unmet = latest.filter(F.col("latest.not_met") == 1).select("mrn", "protocol_code", "latest.recorded_at")
+    registered = unmet.join(patients.select(F.col("master_key").alias("mrn")), "mrn", "left_semi")
+    contacts = registered.join(demographics(patients), "mrn", "left").join(valid_outreach_phones(phones, patients), "mrn", "left")
+    return format_phones(contacts).select("mrn", "protocol_code", "recorded_at", *ROSTER_COLUMNS[1:])
+
+
 def _sql_rate() -> str:
     x = "(met * 1000)"
     d = "(denominator - exception)"
@@ -275,6 +314,38 @@ FROM m LEFT JOIN d ON m.mrn = d.mrn AND d.rn = 1 LEFT JOIN p ON m.mrn = p.mrn AN
 """
 
 
+DEFAULT_PREVIOUS_BUILD = dt.datetime(2023, 1, 1)
+
+ROSTER_PHONE_CHANGES_SQL = f"""
+WITH m AS (SELECT DISTINCT org_id, master_key AS mrn FROM patients), now AS ({_PHONES_SQL}),
+earlier AS (
+  WITH patient_phones AS (SELECT * FROM main.patient_phones WHERE date_updated <= TIMESTAMP '{DEFAULT_PREVIOUS_BUILD}')
+  {_PHONES_SQL}
+), f AS (
+  SELECT m.org_id, m.mrn, (SELECT {_FORMAT} FROM earlier p WHERE p.mrn = m.mrn AND p.rn = 1) AS previous_phone,
+         (SELECT {_FORMAT} FROM now p WHERE p.mrn = m.mrn AND p.rn = 1) AS phone
+  FROM m
+)
+SELECT *, CASE WHEN phone IS NOT DISTINCT FROM previous_phone THEN 'same' WHEN previous_phone IS NULL THEN 'added'
+               WHEN phone IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM f
+"""
+
+UNMET_MEASURE_OUTREACH_SQL = f"""
+WITH r AS (
+  SELECT master_key AS mrn, protocol_code, recorded_at, {ends('recommendation', 'invalid')} AS unmet,
+         max(recorded_at) OVER (PARTITION BY master_key, protocol_code) AS latest
+  FROM recommendations
+  WHERE {' OR '.join(ends('recommendation', s) for s in ('current', 'invalid', 'excl', 'exception'))}
+), u AS (
+  SELECT DISTINCT mrn, protocol_code, recorded_at FROM r
+  WHERE unmet AND recorded_at = latest AND mrn IN (SELECT master_key FROM patients)
+), d AS ({_CANDIDATES_SQL}), p AS ({_PHONES_SQL})
+SELECT u.mrn, u.protocol_code, u.recorded_at, d.first_name, d.last_name, d.birth_date, d.client_name, {_FORMAT} AS phone
+FROM u LEFT JOIN d ON u.mrn = d.mrn AND d.rn = 1 LEFT JOIN p ON u.mrn = p.mrn AND p.rn = 1
+"""
+
+
 # ------------------------------------------------------------------ jobs over a table folder
 
 
@@ -321,5 +392,13 @@ def roster_all_organisations_job(spark: SparkSession, root: str, roster_table: s
     return roster_all_organisations(_patients(spark, root), _phones(spark, root), roster_table)
 
 
+def roster_phone_changes_job(spark: SparkSession, root: str, previous_build: str | dt.datetime = DEFAULT_PREVIOUS_BUILD) -> DataFrame:
+    return roster_phone_changes(_patients(spark, root), _phones(spark, root), previous_build)
+
+
+def unmet_measure_outreach_job(spark: SparkSession, root: str) -> DataFrame:
+    return unmet_measure_outreach(scan_table(spark, root, "recommendations"), _patients(spark, root), _phones(spark, root))
+
+
 def measure_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return measure_scorecard(scan_table(spark, root, "recommendations"))

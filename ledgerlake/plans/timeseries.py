@@ -531,6 +531,50 @@ def approx_coverage_percentiles(cases: DataFrame, vaccinations: DataFrame, accur
     )
 
 
+def coverage_weekly_rollup(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Doses per continent and week (from Monday), doses so far and their share of the population.
+
+    The population counts each location of the continent once, on its latest day that states one.
+    """
+    clean = clean_cases(cases)
+    weeks = (
+        coverage_from_clean(clean, clean_vaccinations(vaccinations))
+        .groupBy("continent", F.trunc("date", "week").alias("week_start"))
+        .agg(F.sum("new_vaccinations").alias("doses"))
+    )
+    people = (
+        clean.filter(F.col("continent").isNotNull() & F.col("population").isNotNull())
+        .groupBy("continent", F.lower("location"))
+        .agg(F.max_by("population", "date").alias("population"))
+        .groupBy("continent")
+        .agg(F.sum("population").alias("population"))
+    )
+    so_far = Window.partitionBy("continent").orderBy("week_start")
+    return (
+        weeks.withColumn("total_doses", F.sum("doses").over(so_far))
+        .join(people, "continent", "left")
+        .withColumn("coverage_percentage", percentage("total_doses", "population"))
+    )
+
+
+COVERAGE_WEEKLY_ROLLUP_SQL = f"""
+WITH cov AS ({COVERAGE_CLEAN_SQL}), clean AS ({CLEAN_CASES_SQL}),
+weeks AS (
+  SELECT continent, date_trunc('week', date)::DATE AS week_start, sum(new_vaccinations)::BIGINT AS doses
+  FROM cov GROUP BY ALL
+), places AS (
+  SELECT continent, max_by(population, date) AS population FROM clean
+  WHERE continent IS NOT NULL AND population IS NOT NULL GROUP BY continent, lower(location)
+), people AS (SELECT continent, sum(population) AS population FROM places GROUP BY continent),
+totals AS (
+  SELECT *, (sum(doses) OVER (PARTITION BY continent ORDER BY week_start))::BIGINT AS total_doses FROM weeks
+)
+SELECT t.continent, week_start, doses, total_doses, population,
+       {pct('total_doses', 'population')} AS coverage_percentage
+FROM totals t LEFT JOIN people p ON t.continent = p.continent
+"""
+
+
 # ------------------------------------------------------------------ jobs over a table folder
 
 DEFAULT_PLACE = "ven"
@@ -622,6 +666,10 @@ def coverage_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return coverage_clean(_cases(spark, root), _vacc(spark, root))
 
 
+def coverage_weekly_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    return coverage_weekly_rollup(_cases(spark, root), _vacc(spark, root))
+
+
 def latest_case_status_job(spark: SparkSession, root: str) -> DataFrame:
     return latest_case_status(_cases(spark, root))
 

@@ -67,9 +67,14 @@ def test_reload_clears_a_day_whose_lines_all_became_rejects(spark, sf001):
     assert {r.date_key for r in bf.run_backfill(src, wh, start, end).collect()} == {20210301, 20210302}
     rows = wh.facts().filter("date_key = 20210301").count() + wh.rejects().filter("order_date = '2021-03-01'").count()
     broken = edited(src, order_lines=src.order_lines.withColumn("quantity", F.lit(None).cast("int")))
+    loaded = bf.warehouse_reconciliation(src, wh, start, end).orderBy("order_date").collect()
+    assert [r.order_date for r in loaded] == [start, end] and all(r.balanced and r.facts for r in loaded)
     assert bf.reload_dates(broken, wh, [start]).count() == 0
     assert wh.rejects().filter("order_date = '2021-03-01'").count() == rows
     assert {r.date_key for r in wh.facts().collect()} == {20210302}
+    empty, full = bf.warehouse_reconciliation(src, wh, start, end).orderBy("order_date").collect()
+    assert empty.balanced and not empty.facts and empty.unloaded_revenue == empty.source_revenue > 0
+    assert full == loaded[1]
 
 
 def test_stop_before_the_facts_and_a_new_salesperson(spark, sf001, monkeypatch):

@@ -22,6 +22,8 @@ CASES = [
     (rs.format_phones_job, rs.FORMAT_PHONES_SQL),
     (rs.roster_build_job, rs.ROSTER_BUILD_SQL),
     (rs.roster_all_organisations_job, rs.ROSTER_ALL_ORGANISATIONS_SQL),
+    (rs.roster_phone_changes_job, rs.ROSTER_PHONE_CHANGES_SQL),
+    (rs.unmet_measure_outreach_job, rs.UNMET_MEASURE_OUTREACH_SQL),
     (rs.measure_scorecard_job, rs.MEASURE_SCORECARD_SQL),
 ]
 
@@ -97,6 +99,38 @@ def test_scorecard_classes(spark):
     assert r.performance_rate == Decimal("200.0")
 
 
+def test_unmet_measures_and_phone_changes(spark):
+    # Made-up patients, results and phone numbers.
+    old, new = dt.datetime(2022, 1, 1), dt.datetime(2023, 6, 1)
+    patients = spark.createDataFrame(
+        [(k, i, org, 1, 1, "Ann", "Lee", None, "North", True, old) for i, (k, org) in enumerate([("a", 1), ("a", 2), ("b", 2), ("c", 2), ("d", 2)])],
+        "master_key string, person_id long, org_id int, master_org_id int, status_id int, first_name string, last_name string,"
+        " birth_date date, practice_name string, in_patient_index boolean, updated_at timestamp_ntz",
+    )
+    phones = spark.createDataFrame(
+        [("a", "5550101234", "Cell", old), ("a", "(555) 010-1234", "home ", new), ("b", "5550101111", "cell", old),
+         ("b", "5550102222", "cell", new), ("c", "5550103333", "cell", new)],
+        "master_key string, phone string, phone_type string, date_updated timestamp_ntz",
+    )
+    changes = {(r.org_id, r.mrn): (r.previous_phone, r.phone, r.change) for r in rs.roster_phone_changes(patients, phones, "2023-01-01 00:00:00").collect()}
+    assert changes == {
+        (1, "a"): ("555-010-1234", "555-010-1234", "same"),
+        (2, "a"): ("555-010-1234", "555-010-1234", "same"),
+        (2, "b"): ("555-010-1111", "555-010-2222", "changed"),
+        (2, "c"): (None, "555-010-3333", "added"),
+        (2, "d"): (None, None, "same"),
+    }
+    results = spark.createDataFrame(
+        [("P", "a", "Eye - Current", old), ("P", "a", "Eye - INVALID", new), ("P", "a", "Eye - Excl", new), ("P", "a", "Eye - Incl", dt.datetime(2024, 1, 1)),
+         ("P", "b", "Eye - Invalid", old), ("P", "b", "Eye - Not Current", new), ("Q", "d", "Flu - Invalid", old), ("Q", "gone", "Flu - Invalid", old)],
+        "protocol_code string, master_key string, recommendation string, recorded_at timestamp_ntz",
+    )
+    unmet = rs.unmet_measure_outreach(results, patients, phones).orderBy("mrn").collect()
+    assert [(r.mrn, r.protocol_code, r.recorded_at, r.first_name, r.phone) for r in unmet] == [
+        ("a", "P", new, "Ann", "555-010-1234"), ("d", "Q", old, None, None)
+    ]
+
+
 def test_job_summary_golden(spark):
     people = spark.createDataFrame(
         [

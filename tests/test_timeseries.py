@@ -25,6 +25,7 @@ CASES = [
     (ts.cases_ingest_job, ts.CASES_INGEST_SQL),
     (ts.vaccinations_ingest_job, ts.VACCINATIONS_INGEST_SQL),
     (ts.coverage_clean_job, ts.COVERAGE_CLEAN_SQL),
+    (ts.coverage_weekly_rollup_job, ts.COVERAGE_WEEKLY_ROLLUP_SQL),
     (ts.latest_case_status_job, ts.LATEST_CASE_STATUS_SQL),
     (ts.duplicate_feed_rows_job, ts.DUPLICATE_FEED_ROWS_SQL),
 ]
