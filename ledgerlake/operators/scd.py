@@ -1,8 +1,8 @@
 """Slowly changing dimension merges.
 
 Both merges are one full outer join of the dimension's current rows with the stage on the
-business key, followed by a classification of each joined row; new rows get surrogate keys
-from :func:`assign_surrogate_keys`. Each returns the whole new dimension and the *preload*:
+business key, which turns each joined row into its one or two versions; new rows get surrogate
+keys from :func:`assign_surrogate_keys`. Each returns the whole new dimension and the *preload*:
 the rows that are new or changed, which a load publishes by surrogate key.
 
 Business keys and tracked values are compared ignoring case and trailing spaces, and
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import text_key
 from ledgerlake.operators.keys import assign_surrogate_keys, max_key
+from ledgerlake.sources.storage import work_root
 
 
 class MergeError(ValueError):
@@ -64,51 +65,49 @@ def scd2_merge(
     stats = dim.agg(F.max("start_date").alias("newest"), F.max(key_col).alias("top")).first()
     if stats["newest"] is not None and stats["newest"] > as_of:
         raise MergeError(f"load date {as_of} is older than the newest start date {stats['newest']}")
-    top = int(stats["top"] or 0)
 
     day = F.lit(as_of)
-    day_before = F.date_sub(day, 1)
-    closed = dim.filter(F.col("end_date").isNotNull()).select(*out_cols)
-    cur = dim.filter(F.col("end_date").isNull()).select(*out_cols).withColumn("__bk", text_key(name_col))
-
-    c = cur.select("__bk", *[F.col(x).alias(f"c_{x}") for x in out_cols if x != "__bk"])
+    c = dim.filter(F.col("end_date").isNull()).select(text_key(name_col).alias("__bk"), *[F.col(x).alias(f"c_{x}") for x in out_cols])
     st = s.select("__bk", *[F.col(x).alias(f"s_{x}") for x in [name_col, *tracked]])
-    j = c.join(st, "__bk", "full")
-    in_c = F.col(f"c_{key_col}").isNotNull()
-    in_s = F.col(f"s_{name_col}").isNotNull()
+    key, start, none = F.col(f"c_{key_col}"), F.col("c_start_date"), F.lit(None)
+    in_c, in_s = key.isNotNull(), F.col(f"s_{name_col}").isNotNull()
     same = _same([F.col(f"c_{t}") for t in tracked], [F.col(f"s_{t}") for t in tracked])
-    opened_today = F.col("c_start_date") == day
-    status = (
-        F.when(in_c & in_s & same, "unchanged")
-        .when(in_c & in_s & opened_today, "corrected")
-        .when(in_c & in_s, "replaced")
-        .when(in_c & opened_today, "unchanged")
-        .when(in_c, "expired")
-        .otherwise("new")
+
+    def version(side: str, key: Column, start: Column, end: Column, changed: bool = True) -> Column:
+        values = [F.col(f"{side}_{x}").alias(x) for x in [name_col, *tracked]]
+        return F.struct(
+            key.cast("bigint").alias(key_col), *values, start.cast("date").alias("start_date"), end.cast("date").alias("end_date"),
+            F.lit(changed).alias("__changed"),
+        )
+
+    kept, corrected = version("c", key, start, none, changed=False), version("s", key, start, none)
+    ended, opened = version("c", key, start, F.date_sub(day, 1)), version("s", none, day, none)
+    versions = (
+        F.when(in_c & in_s & same, F.array(kept))
+        .when(in_c & in_s & (start == day), F.array(corrected))
+        .when(in_c & in_s, F.array(ended, opened))
+        .when(in_c & (start == day), F.array(kept))
+        .when(in_c, F.array(ended))
+        .otherwise(F.array(opened))
     )
-    j = j.withColumn("__status", status)
+    joined = c.join(st, "__bk", "full").select("__bk", F.inline(versions))
+    merged = _with_new_keys(joined, ["__bk"], key_col, start_after=int(stats["top"] or 0))
+    closed = dim.filter(F.col("end_date").isNotNull()).select(*out_cols)
+    return closed.unionByName(merged.select(*out_cols)), merged.filter("__changed").select(*out_cols)
 
-    def current_as_is(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f"c_{x}").alias(x) for x in out_cols])
 
-    unchanged = current_as_is(j.filter(F.col("__status") == "unchanged"))
-    expired = j.filter(F.col("__status").isin("expired", "replaced")).select(
-        *[F.col(f"c_{x}").alias(x) for x in out_cols if x != "end_date"], day_before.alias("end_date")
-    )
-    corrected = j.filter(F.col("__status") == "corrected").select(
-        F.col(f"c_{key_col}").alias(key_col),
-        *[F.col(f"s_{x}").alias(x) for x in [name_col, *tracked]],
-        F.col("c_start_date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
-    )
-    fresh = j.filter(F.col("__status").isin("new", "replaced")).select(
-        "__bk", *[F.col(f"s_{x}").alias(x) for x in [name_col, *tracked]]
-    )
-    keyed = assign_surrogate_keys(fresh, ["__bk"], key_col, start_after=top).select(
-        key_col, name_col, *tracked, day.alias("start_date"), F.lit(None).cast("date").alias("end_date")
+def _with_new_keys(rows: DataFrame, business_key: Sequence[str], key_col: str, start_after: int) -> DataFrame:
+    """Number the rows that have no surrogate key yet.
+
+    Numbering reads its rows twice and a load reads the result again, so the joined rows are
+    checkpointed first: the merge's join runs once.
+    """
+    work_root(rows.sparkSession)
+    rows = rows.checkpoint()
+    fresh = rows.filter(F.col(key_col).isNull()).drop(key_col)
+    return rows.filter(F.col(key_col).isNotNull()).unionByName(
+        assign_surrogate_keys(fresh, business_key, key_col, start_after=start_after)
     )
-    preload = expired.unionByName(corrected).unionByName(keyed)
-    return closed.unionByName(unchanged).unionByName(preload), preload
 
 
 # ------------------------------------------------------------------ Type 1
@@ -153,15 +152,13 @@ def scd1_merge(
         *[F.coalesce(c[b], collapsed[b]).alias(b) for b in bk], *[F.col(f"c_{x}") for x in out_cols],
         *[F.col(f"s_{x}") for x in [*business_key, *overwrite]],
     )
-    in_c = F.col(f"c_{key_col}").isNotNull()
     in_s = F.col(f"s_{business_key[0]}").isNotNull()
-    untouched = j.filter(in_c & ~in_s).select(*[F.col(f"c_{x}").alias(x) for x in out_cols])
-    known = j.filter(in_c & in_s).select(
-        F.col(f"c_{key_col}").alias(key_col),
+    rows = j.select(
+        *bk,
+        F.col(f"c_{key_col}").cast("bigint").alias(key_col),
         *[F.least(F.col(f"c_{x}"), F.col(f"s_{x}")).alias(x) for x in business_key],
-        *[F.col(f"s_{x}").alias(x) for x in overwrite],
+        *[F.when(in_s, F.col(f"s_{x}")).otherwise(F.col(f"c_{x}")).alias(x) for x in overwrite],
+        in_s.alias("__changed"),
     )
-    fresh = j.filter(~in_c & in_s).select(*bk, *[F.col(f"s_{x}").alias(x) for x in [*business_key, *overwrite]])
-    keyed = assign_surrogate_keys(fresh, bk, key_col, start_after=top).select(*out_cols)
-    preload = known.unionByName(keyed)
-    return untouched.unionByName(preload), preload
+    merged = _with_new_keys(rows, bk, key_col, start_after=top)
+    return merged.select(*out_cols), merged.filter("__changed").select(*out_cols)

@@ -130,14 +130,15 @@ def roster_all_organisations(patients: DataFrame, phones: DataFrame, roster_tabl
     """The roster of every organisation at once, published partitioned by org_id.
 
     Demographics and phones depend only on the master key, so they are computed once per key
-    and joined to every (organisation, key) pair. The write is not shuffled by org_id: a hot
-    organisation's rows stay spread over many tasks, each writing its own file.
+    and joined to every (organisation, key) pair. Rows are gathered by organisation before the
+    write, which keeps the number of files small; a hot organisation is split over several tasks.
     """
     members = patients.select("org_id", F.col("master_key").alias("mrn")).distinct()
     demo = demographics(patients)
     phone = valid_outreach_phones(phones, patients)
     roster = format_phones(members.join(demo, "mrn", "left").join(phone, "mrn", "left")).select("org_id", *ROSTER_COLUMNS)
-    return storage.replace(roster, roster_table, partition_by=["org_id"]).select("org_id", *ROSTER_COLUMNS)
+    stored = storage.replace(roster.hint("rebalance", "org_id"), roster_table, partition_by=["org_id"])
+    return stored.select("org_id", *ROSTER_COLUMNS)
 
 
 def roster_phone_changes(patients: DataFrame, phones: DataFrame, previous_build: str | dt.datetime) -> DataFrame:
