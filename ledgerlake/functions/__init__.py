@@ -1,7 +1,6 @@
 """Column expressions shared by every job; all are native Spark expressions (no Python UDFs)."""
 
 from ledgerlake.functions.dates import (
-    add_days,
     date_key,
     end_of_day,
     month_end,
@@ -28,7 +27,6 @@ from ledgerlake.functions.text import (
 )
 
 __all__ = [
-    "add_days",
     "clean_phone",
     "contains_ignore_case",
     "date_key",

@@ -53,10 +53,6 @@ def month_end(d: Column | str) -> Column:
     return F.last_day(_col(d))
 
 
-def add_days(d: Column | str, n: int) -> Column:
-    return F.date_add(_col(d), n)
-
-
 def month_name(d: Column | str) -> Column:
     """Full English month name, e.g. February."""
     return F.date_format(_col(d), "MMMM")

@@ -47,11 +47,8 @@ def clean_phone(c: Column | str) -> Column:
     return F.regexp_replace(stripped, PHONE_SUFFIX_WORD, "")
 
 
-def is_valid_phone(c: Column | str, digits_only: bool = False) -> Column:
-    """A usable ten-character number: present, not blank, no letters, ten characters once cleaned.
-
-    Digits are not otherwise checked unless ``digits_only`` is set.
-    """
+def is_valid_phone(c: Column | str) -> Column:
+    """A usable ten-character number: present, not blank, no letters, ten characters once cleaned."""
     phone = _col(c)
     ok = (
         phone.isNotNull()
@@ -59,8 +56,6 @@ def is_valid_phone(c: Column | str, digits_only: bool = False) -> Column:
         & ~has_letter(phone)
         & (F.length(clean_phone(phone)) == 10)
     )
-    if digits_only:
-        ok = ok & clean_phone(phone).rlike("^[0-9]{10}$")
     return F.coalesce(ok, F.lit(False))
 
 

@@ -74,12 +74,3 @@ def delete_matching(target: DataFrame, source: DataFrame, keys: Sequence[str]) -
 def upsert_by_key(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete target rows whose key is among the changes, then add every change row."""
     return delete_matching(target, changes, keys).unionByName(changes.select(*target.columns))
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row, or with a NULL part, with their row counts."""
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    return counted.filter((F.col("occurrences") > 1) | any_null)

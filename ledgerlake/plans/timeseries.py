@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions import contains_ignore_case, is_whole_number_text, percentage, text_key, whole_number
 from ledgerlake.operators.relational import latest_per_key, running_total
 from ledgerlake.plans.duck import is_whole, pct, tkey, whole
-from ledgerlake.sources import new_work_dir, scan_table, storage
+from ledgerlake.sources import conform_schema, new_work_dir, scan_table, storage
 
 CASE_COLUMNS = [
     "iso_code", "continent", "location", "date", "population", "total_cases", "new_cases",
@@ -251,14 +252,8 @@ STAGED_COVERAGE_SCHEMA = (
 
 def stage_coverage(cases: DataFrame, vaccinations: DataFrame, place: str) -> DataFrame:
     """Rows of the typed coverage staging table: whole-number decimals, date at midnight."""
-    return rolling_coverage(cases, vaccinations, place).select(
-        "continent",
-        "location",
-        F.col("date").cast("timestamp_ntz").alias("date"),
-        F.col("population").cast("decimal(18,0)").alias("population"),
-        whole_number("new_vaccinations").cast("decimal(18,0)").alias("new_vaccinations"),
-        F.col("rolling_people_vaccinated").cast("decimal(18,0)").alias("rolling_people_vaccinated"),
-    )
+    coverage = rolling_coverage(cases, vaccinations, place).withColumn("new_vaccinations", whole_number("new_vaccinations"))
+    return conform_schema(coverage, StructType.fromDDL(STAGED_COVERAGE_SCHEMA))
 
 
 def rolling_coverage_staged(cases: DataFrame, vaccinations: DataFrame, place: str, stage_table: str) -> DataFrame:

@@ -27,7 +27,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import date_key, line_total_after_tax, line_total_before_tax, month_name, text_key, weekday_name
+from ledgerlake.functions import (
+    date_key, line_total_after_tax, line_total_before_tax, month_end, month_name, month_start, text_key, weekday_name,
+)
 from ledgerlake.functions.dates import as_date, end_of_day, ntz
 from ledgerlake.operators import quality
 from ledgerlake.operators.history import Schedule, scd2_history
@@ -233,8 +235,8 @@ def build_dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
         F.month("date_value").cast("tinyint").alias("month"),
         F.dayofmonth("date_value").cast("tinyint").alias("day"),
         F.quarter("date_value").cast("tinyint").alias("quarter"),
-        F.trunc("date_value", "MM").alias("start_of_month"),
-        F.last_day("date_value").alias("end_of_month"),
+        month_start("date_value").alias("start_of_month"),
+        month_end("date_value").alias("end_of_month"),
         month_name("date_value").alias("month_name"),
         weekday_name("date_value").alias("day_of_week_name"),
     )
@@ -894,7 +896,11 @@ def load_crash_recovery_job(spark: SparkSession, root: str, order_date: dt.date
 
 
 def warehouse_health(wh: Warehouse) -> DataFrame:
-    """Rows and repeated keys per stored table: surrogate keys for dimensions, whole rows for facts."""
+    """Rows and duplicates per stored table after a load.
+
+    For dimensions these are repeated surrogate keys. Two order lines may rightly be equal, so the
+    duplicates of the last staged day's facts are the facts and rejects beyond its staged rows.
+    """
     parts = []
     for name, spec in DIMENSIONS.items():
         per_key = wh.dim(name).groupBy(spec.key_col).agg(F.count(F.lit(1)).alias("n"))
@@ -903,11 +909,15 @@ def warehouse_health(wh: Warehouse) -> DataFrame:
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
             F.count_if(F.col("n") > 1).alias("duplicate_keys"),
         ))
-    per_row = wh.facts().groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    parts.append(per_row.agg(
+    staged = storage.read_current(wh.spark, wh.path("stage", "orders")).select("order_date")
+    loaded = wh.facts().select(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("order_date"), F.lit(1).alias("fact"))
+    loaded = loaded.unionByName(wh.rejects().select("order_date", F.lit(0).alias("fact")))
+    days = loaded.withColumn("n", F.lit(1)).unionByName(staged.select("order_date", F.lit(0).alias("fact"), F.lit(-1).alias("n")))
+    per_day = days.groupBy("order_date").agg(F.sum("fact").alias("facts"), F.sum("n").alias("surplus"), F.min("n").alias("staged"))
+    parts.append(per_day.agg(
         F.lit("fact_orders").alias("table_name"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count_if(F.col("n") > 1).alias("duplicate_keys"),
+        F.coalesce(F.sum("facts"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("staged") < 0, F.greatest("surplus", F.lit(0)))), F.lit(0)).alias("duplicate_keys"),
     ))
     return reduce(DataFrame.unionByName, parts)
 

@@ -3,7 +3,6 @@
 from ledgerlake.sources.storage import (
     append_rows,
     current_version,
-    materialize_temp,
     new_work_dir,
     publish,
     publish_view,
@@ -19,7 +18,6 @@ __all__ = [
     "append_rows",
     "conform_schema",
     "current_version",
-    "materialize_temp",
     "publish_view",
     "new_work_dir",
     "publish",

@@ -150,17 +150,6 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.write.mode("append").parquet(table)
 
 
-def materialize_temp(df: DataFrame, name: str, folder: str) -> DataFrame:
-    """Store rows once in a shared folder and name them as a temp view for later steps.
-
-    Writing the rows (rather than caching them in executor memory) survives the loss of an
-    executor and cuts the lineage of everything read from the view.
-    """
-    stored = replace(df, folder)
-    stored.createOrReplaceTempView(name)
-    return stored
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query, without storing its rows, for every session of the application."""
     df.createOrReplaceGlobalTempView(name)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql.types import StructType
+
 from ledgerlake.operators.relational import delete_matching, update_from, upsert_by_key
+from ledgerlake.sources import append_rows, conform_schema, new_work_dir
 
 
 def test_update_from_overwrites_matched_rows_even_with_null(spark):
@@ -17,3 +21,16 @@ def test_delete_and_upsert_by_key(spark):
     changes = spark.createDataFrame([(2, "B"), (4, "D")], "id int, v string")
     assert sorted(r.id for r in delete_matching(target, changes, ["id"]).collect()) == [1, 3]
     assert sorted(tuple(r) for r in upsert_by_key(target, changes, ["id"]).collect()) == [(1, "a"), (2, "B"), (3, "c"), (4, "D")]
+
+
+def test_conform_binds_by_name_and_append_adds_rows(spark):
+    declared = StructType.fromDDL("id long, amount decimal(18,2)")
+    rows = spark.createDataFrame([("1.005", 7, "x")], "amount string, id int, other string")
+    table = f"{new_work_dir(spark, 'append')}/amounts"
+    for _ in range(2):
+        append_rows(conform_schema(rows, declared), table)
+    stored = spark.read.parquet(table)
+    assert [(f.name, f.dataType) for f in stored.schema] == [(f.name, f.dataType) for f in declared]
+    assert [(r.id, str(r.amount)) for r in stored.collect()] == [(7, "1.01")] * 2
+    with pytest.raises(ValueError, match="amount"):
+        conform_schema(rows.drop("amount"), declared)

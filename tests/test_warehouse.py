@@ -86,6 +86,64 @@ def test_type2_same_day_correction_keeps_key(spark):
     assert all(r.end_date is None or r.end_date >= r.start_date for r in dim.collect())
 
 
+def test_type2_member_opened_and_missing_on_the_same_day_stays_current(spark):
+    day = dt.date(2024, 2, 1)
+    dim = _apply(spark, [SNAPSHOTS[0], (day, SNAPSHOTS[0][1] + [("E", "x")]), (day, SNAPSHOTS[0][1])])
+    assert [(r.customer_name, r.start_date, r.end_date) for r in dim.filter("customer_name = 'E'").collect()] == [("E", day, None)]
+
+
+def test_type2_preload_holds_changed_versions_only(spark):
+    dim = _apply(spark, SNAPSHOTS[:1])
+    _, preload = scd2_merge(dim, _snap(spark, SNAPSHOTS[1][1]), key_col="customer_key", name_col="customer_name",
+                            tracked=["category_name"], as_of=SNAPSHOTS[1][0])
+    got = sorted((r.customer_name, r.category_name or "", r.end_date is None) for r in preload.collect())
+    assert got == [("B", "x", False), ("B", "y", True), ("C", "x", False), ("D", "", False), ("D", "x", True), ("E", "x", True)]
+
+
+def test_audit_names_every_kind_of_broken_history(spark):
+    d = dt.date
+    rows = [
+        (1, "Sound", d(2024, 1, 1), d(2024, 1, 31)), (2, "sound ", d(2024, 2, 1), None),
+        (3, "Open", d(2024, 1, 1), None), (4, "Open", d(2024, 2, 1), None),
+        (5, "Over", d(2024, 1, 1), d(2024, 2, 1)), (6, "Over", d(2024, 2, 1), d(2024, 3, 1)),
+        (7, "Back", d(2024, 3, 1), d(2024, 2, 1)), (8, "Back", d(2024, 3, 1), None),
+        (9, "Twice", d(2024, 1, 1), None), (9, "Again", d(2024, 1, 1), None),
+        (None, "Keyless", d(2024, 1, 1), None), (10, None, d(2024, 1, 1), None),
+    ]
+    dim = spark.createDataFrame(rows, "customer_key bigint, customer_name string, start_date date, end_date date")
+    got = {tuple(r) for r in w.audit_history(dim, "customer_key", "customer_name").collect()}
+    assert got == {
+        ("open_versions", "open", None, None), ("overlap", "open", 4, d(2024, 2, 1)), ("overlap", "over", 6, d(2024, 2, 1)),
+        ("reversed", "back", 7, d(2024, 3, 1)), ("duplicate_key", None, 9, None),
+        ("null_key", "keyless", None, d(2024, 1, 1)), ("null_key", None, 10, d(2024, 1, 1)),
+    }
+
+
+SALESPERSON = "salesperson_key bigint, full_name string, preferred_name string, logon_name string, phone string, fax string, email string"
+
+
+def test_loads_refuse_bad_keys_and_keep_the_published_version(spark):
+    wh = w.Warehouse(spark, new_work_dir(spark, "t_refuse"))
+    # People made up for the test.
+    good = spark.createDataFrame([(1, "Ann", "Ann", "ann", "1", "1", "a@example.org")], SALESPERSON)
+    wh.load_dimension(w.SALESPEOPLE, good)
+    for key, logon, message in [(2, "ANN", "logon_name"), (3, None, "logon_name"), (None, "bob", "salesperson_key")]:
+        bad = spark.createDataFrame([(key, "Bob", "Bob", logon, "2", "2", "b@example.org")], SALESPERSON)
+        with pytest.raises(Exception, match=f"NULL or repeated {message}"):
+            wh.load_dimension(w.SALESPEOPLE, bad)
+    assert [r.full_name for r in wh.dim("salespeople").collect()] == ["Ann"]
+    with pytest.raises(w.quality.QualityError, match="empty extract"):
+        wh.write_stage("orders", good.limit(0))
+
+
+def test_facts_without_dimension_rows_are_refused(spark):
+    wh = w.Warehouse(spark, new_work_dir(spark, "t_orphan"))
+    fact = spark.createDataFrame([(1, 1, 1, 1, 1, 20240101, 1, None, None, None, None)], w.FACT_SCHEMA)
+    with pytest.raises(w.quality.QualityError, match="without dimension rows"):
+        wh.store_facts(fact, wh.rejects(), [dt.date(2024, 1, 1)])
+    assert wh.facts().isEmpty()
+
+
 def test_history_equals_sequential_merges(spark):
     rows = [
         # name, category, valid_from, valid_to: made-up master versions
@@ -210,9 +268,8 @@ def test_fact_load_replaces_a_reloaded_day(spark, sf001):
     d1, d2 = w.latest_order_date(src), w.earliest_order_date(src)
     stored = w.fact_orders_load_job(spark, sf001, d1, d2)
     per_day = {r.date_key: r["count"] for r in stored.groupBy("date_key").count().collect()}
-    assert set(per_day) <= {int(d1.strftime("%Y%m%d")), int(d2.strftime("%Y%m%d"))}
-    one = w.fact_orders_build_job(spark, sf001, d1).count()
-    assert per_day.get(int(d1.strftime("%Y%m%d")), 0) == one
+    built = {int(d.strftime("%Y%m%d")): w.fact_orders_build_job(spark, sf001, d).count() for d in (d1, d2)}
+    assert per_day == {day: n for day, n in built.items() if n} and per_day
 
 
 def test_dimension_as_of_matches_reference_sql(spark, sf001):
