@@ -2,8 +2,8 @@
 
 Dimensions come from the masters (tables) for every order date, as the backfill builds them.
 Each micro-batch lands its lines by order date (replacing an earlier attempt of the same batch)
-and rebuilds those dates' facts and rejects from every line landed for them so far, replacing only their partitions. A late line therefore joins its date, and a
-replayed batch adds nothing twice. After all lines have arrived the facts equal the backfill.
+and rebuilds those dates' facts and rejects from every line landed for them so far, replacing
+only their partitions. A late line therefore joins its date, and a replayed batch adds nothing twice. After all lines have arrived the facts equal the backfill.
 """
 
 from __future__ import annotations

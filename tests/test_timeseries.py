@@ -108,3 +108,9 @@ def test_coverage_view_is_readable_from_another_session(spark, sf001):
     ts.coverage_view_all_job(spark, sf001)
     other = spark.newSession()
     assert other.table("global_temp.coverage_view_all").count() == ts.coverage_view_all_job(spark, sf001).count()
+
+
+def test_staged_coverage_of_many_places_matches_reference_sql(spark, sf0001):
+    staged = ts.rolling_coverage_staged_job(spark, sf0001, "a")
+    assert not staged.isEmpty()
+    assert_matches_sql(staged, ts.ROLLING_COVERAGE_STAGED_SQL.replace("'ven'", "'a'"), sf0001)
