@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.texts import read_table, with_text_columns
+from ledgerlake.llm.texts import read_table, stored, with_text_columns
 from ledgerlake.sources.storage import work_root
 
 #: Sets of four byte positions whose exclusive-or is zero: any five of eight positions contain one.
@@ -139,10 +139,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, text: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """All columns of ``docs``, one row of each near-duplicate group: the first in reading order.
 
-    Rows are told apart by their place in the table, so null and repeated keys do no harm. ``docs`` must
-    be a stored table, which is read twice in the same order.
+    Rows are told apart by their place in the table, so null and repeated keys do no harm. The numbered
+    rows are stored once, because a second scan may be split differently and number them differently.
     """
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
     groups = near_duplicate_groups(numbered, "__row", text, shingle_words, max_bits)
     return numbered.join(groups.where("__row = component_id").select("__row"), "__row", "left_semi").select(*docs.columns)
 

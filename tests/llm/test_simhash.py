@@ -8,7 +8,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.simhash import fingerprint_links, near_duplicate_groups
+from ledgerlake.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 
 
 def plain_fingerprint(text):
@@ -68,6 +68,21 @@ def test_more_bits_than_the_index_covers(spark):
         fingerprint_links(spark.createDataFrame([(1,)], "fingerprint long"), 4)
 
 
+def test_rows_kept_when_the_table_is_split_differently_later(spark, documents, prose, tmp_path):
+    texts = [prose(60, i // 2) for i in range(40)]
+    for i in range(0, 40, 5):
+        documents(texts).where(f"doc_id >= {i} and doc_id < {i + 5}").coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    try:
+        kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+        spark.conf.set(setting, "1k")
+        found = [r.text for r in kept.collect()]
+    finally:
+        spark.conf.set(setting, usual)
+    assert sorted(found) == sorted(set(texts))
+
+
 def test_without_rows(documents):
     assert near_duplicate_groups(documents([])).collect() == []
 
