@@ -13,8 +13,6 @@ from pyspark.sql.window import Window
 
 from ledgerlake.llm.texts import read_table, stored
 
-#: Parts in which the rows of a shard are numbered side by side.
-PARTS = 1024
 #: Jumps made for every key; the few keys that need more go on from there.
 USUAL_JUMPS = 48
 
@@ -38,44 +36,47 @@ def shard_of(key: Column, shards: int) -> Column:
     return state["shard"].cast("int")
 
 
-def shard_manifest(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per input row: key, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot``, ``grown_shard``.
+def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """All columns of ``docs`` with ``shard``, ``slot`` and ``grown_shard``, written shard by shard.
 
-    ``size`` is the text's UTF-8 bytes (none for null) plus 8 for the key. ``slot`` numbers the rows of
-    a shard from 0 without gaps; ``grown_shard`` is the shard if one more were added. Equal rows are
-    counted before they are numbered, so a key that fills much of the table is no burden.
+    The shards are stored as Parquet in the shared work folder, one ``shard=N`` folder each. A large shard
+    is written by several tasks, even if one key fills it. ``slot`` numbers the rows of a shard from 0
+    without gaps, in reading order; ``grown_shard`` is the shard if one more were added. Columns of
+    ``docs`` that have one of these names, ignoring case, are replaced.
     """
-    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot", "grown_shard")]
     column = F.col(f"`{key}`")
-    rows = docs.select(
-        column.alias("key"), (F.octet_length(content) + 8).cast("long").alias("size"), F.crc32(content.cast("binary")).alias("text_crc32")
-    )
-    counted = rows.groupBy("key", "size", "text_crc32").agg(F.count("*").alias("copies"))
-    parts = counted.withColumns(
-        {
-            "shard": shard_of(F.col("key"), shards),
-            "grown_shard": shard_of(F.col("key"), shards + 1),
-            "part": F.pmod(F.xxhash64("key", "size", "text_crc32"), F.lit(PARTS)),
-        }
+    placed = docs.select(
+        *kept, shard_of(column, shards + 1).alias("grown_shard"), F.monotonically_increasing_id().alias("__row"), shard_of(column, shards).alias("shard")
     )
-    placed = stored(parts)
-    in_order = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy("shard", "part").agg(F.sum("copies").alias("rows"))
-    before = before.select("shard", "part", F.coalesce(F.sum("rows").over(in_order), F.lit(0)).alias("before"))
-    in_part = Window.partitionBy("shard", "part").orderBy("key", "size", "text_crc32").rowsBetween(Window.unboundedPreceding, 0)
-    last = F.sum("copies").over(in_part) + F.col("before")
-    numbered = placed.join(F.broadcast(before), ["shard", "part"]).withColumn("last", last)
-    return numbered.select(
-        F.col("key").alias(key),
-        "size",
-        "text_crc32",
+    # Each task gets a range of rows, so the rows of a shard in one task follow one another without gaps.
+    in_order = placed.repartitionByRange("shard", "__row").sortWithinPartitions("shard", "__row")
+    written = stored(in_order.withColumn("__row", F.monotonically_increasing_id()), "shard")
+
+    runs = written.groupBy("shard", F.shiftright("__row", 33).alias("__task")).agg(F.min("__row").alias("__first"), F.count("*").alias("rows"))
+    earlier = Window.partitionBy("shard").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("shard").alias("__shard"), "__task", (F.col("__first") - F.coalesce(F.sum("rows").over(earlier), F.lit(0))).alias("__zero"))
+    same_run = (F.col("shard") == F.col("__shard")) & (F.shiftright("__row", 33) == F.col("__task"))
+    return written.join(F.broadcast(runs), same_run).select(*kept, "shard", (F.col("__row") - F.col("__zero")).alias("slot"), "grown_shard")
+
+
+def shard_manifest(sharded: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per row of ``shard_documents``: key, ``size``, ``text_crc32``, ``law``, ``shard``, ``slot``, ``grown_shard``.
+
+    ``size`` is the text's UTF-8 bytes (none for null) plus 8 for the key.
+    """
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    return sharded.select(
+        F.col(f"`{key}`"),
+        (F.octet_length(content) + 8).cast("long").alias("size"),
+        F.crc32(content.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
-        F.explode(F.sequence(F.col("last") - F.col("copies"), F.col("last") - 1)).alias("slot"),
+        "slot",
         "grown_shard",
     )
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Shards 0 to 23 for all documents."""
-    return shard_manifest(read_table(spark, root, "documents"), 24)
+    """All documents written to shards 0 to 23, and the manifest of what was written."""
+    return shard_manifest(shard_documents(read_table(spark, root, "documents"), 24))

@@ -27,10 +27,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The table written as Parquet to the shared work folder and read back, cut off from its plan."""
+def stored(df: DataFrame, *folders: str) -> DataFrame:
+    """The table written as Parquet to the shared work folder and read back, cut off from its plan.
+
+    Each value of the columns ``folders`` gets a folder of its own.
+    """
     path = f"{work_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=list(folders) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

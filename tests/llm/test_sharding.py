@@ -8,7 +8,7 @@ from collections import Counter
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.sharding import shard_manifest, shard_of
+from ledgerlake.llm.sharding import shard_documents, shard_manifest, shard_of
 
 
 def test_one_more_shard_takes_rows_only_into_itself(spark):
@@ -26,7 +26,7 @@ def test_manifest_of_odd_rows(spark):
     texts = [None, "", "é", "same", "same"] + [f"text {i}" for i in range(300)]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(7, "text 2", 1)] * 500 + [(None, "x", 1)] * 3
     docs = spark.createDataFrame(rows, "doc_id long, text string, slot int")
-    found = shard_manifest(docs, 5).collect()
+    found = shard_manifest(shard_documents(docs, 5)).collect()
     sizes = Counter((i, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for i, t, _ in rows)
     assert Counter((r.doc_id, r["size"], r.text_crc32) for r in found) == sizes
     for shard in range(5):
@@ -34,7 +34,26 @@ def test_manifest_of_odd_rows(spark):
         assert slots == list(range(len(slots)))
     assert all(r.grown_shard in (r.shard, 5) and r.law == "key" for r in found)
     assert len({r.shard for r in found if r.doc_id == 7}) == 1
-    assert shard_manifest(docs.limit(0), 5).collect() == []
+    assert shard_manifest(shard_documents(docs.limit(0), 5)).collect() == []
+
+
+def test_shards_hold_whole_documents(spark):
+    rows = [(i % 50 or None, f"text {i}", ["x", str(i)]) for i in range(400)] + [(7, "same", None)] * 600
+    docs = spark.createDataFrame(rows, "doc_id long, text string, tags array<string>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        spark.conf.set(setting, "false")  # so that this small shard is split like a large one
+        sharded = shard_documents(docs, 3)
+    finally:
+        spark.conf.unset(setting)
+    found = sharded.collect()
+    assert Counter((r.doc_id, r.text, str(r.tags)) for r in found) == Counter((i, t, str(tags)) for i, t, tags in rows)
+    for shard in range(3):
+        assert sorted(r.slot for r in found if r.shard == shard) == list(range(sum(r.shard == shard for r in found)))
+    full = next(r.shard for r in found if r.doc_id == 7)
+    files = [f for f in sharded.inputFiles() if f"/shard={full}/" in f]
+    assert len(files) > 1
+    assert sorted(r.text for r in spark.read.parquet(*files).collect()) == sorted(r.text for r in found if r.shard == full)
 
 
 def test_jumps_equal_a_plain_walk(spark):
