@@ -8,21 +8,62 @@ documents before it, and where the document that reaches into it began.
 
 from __future__ import annotations
 
+from math import ceil
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.sources.storage import work_root
 
+#: Bytes of token files that one task reads, block by block.
+TASK_BYTES = 16 << 20
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path`` and the file's name in it."""
+    scheme, colon, rest = path.partition(":")
+    if scheme == "file" or not colon:
+        return fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+    return fs.FileSystem.from_uri(quote(path, safe=":/@"))
+
+
+def _opens(path: str) -> bool:
+    try:
+        store, name = open_store(path)
+        return store.get_file_info(name).is_file
+    except (OSError, ValueError, NotImplementedError):
+        return False
+
 
 def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
-    """Blocks ``(file, block, tokens)`` of raw token files, each file up to 2 GB."""
+    """Blocks ``(file, block, tokens)`` of raw token files of any size.
+
+    Spark lists the files, and the blocks of each are dealt out to tasks that read only their own bytes.
+    Where only Spark can open the store, files are loaded whole, which Spark allows up to 2 GB each.
+    """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
-    number = F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / block_bytes)))
-    blocks = files.select(F.col("path").alias("file"), "content", number.alias("block"))
-    return blocks.select("file", "block", F.expr(f"substring(content, int(block * {block_bytes} + 1), {block_bytes})").alias("tokens"))
+    known = files.agg(F.first("path").alias("path"), F.sum("length").alias("bytes")).first()
+    number = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("length") - 1) / block_bytes))).alias("block")
+    if known.path and not _opens(known.path):
+        blocks = files.select(F.col("path").alias("file"), "content", number)
+        return blocks.select("file", "block", F.expr(f"substring(content, int(block * {block_bytes} + 1), {block_bytes})").alias("tokens"))
+
+    def read(batches):
+        for batch in batches:
+            for file, block, length in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                store, name = open_store(file)
+                start = block * block_bytes
+                with store.open_input_file(name) as source:
+                    tokens = source.read_at(min(block_bytes, length - start), start)
+                yield pa.RecordBatch.from_arrays([pa.array([file]), pa.array([block], pa.int64()), pa.array([tokens], pa.binary())], ["file", "block", "tokens"])
+
+    blocks = files.select(F.col("path").alias("file"), number, "length").repartition(ceil((known.bytes or 1) / TASK_BYTES))
+    return blocks.mapInArrow(read, "file string, block long, tokens binary")
 
 
 def token_counts(blocks: DataFrame, separator: int, token_type: str = "<u2") -> DataFrame:

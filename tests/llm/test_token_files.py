@@ -39,6 +39,19 @@ def test_raw_files(spark, tmp_path, kind):
         assert found == plain_counts(tokens)
 
 
+def test_file_over_two_gigabytes(spark, tmp_path):
+    size, ends = (1 << 31) + 1000, [5, (1 << 30) + 7, (1 << 30) + 90]
+    with open(tmp_path / "large file.bin", "wb") as file:  # all zeros, which take no disk, but for the separators
+        for end in ends:
+            file.seek(2 * end)
+            file.write(np.array([END], "<u2").tobytes())
+        file.truncate(size)
+    rows = token_counts(read_token_files(spark, str(tmp_path), 8 << 20), END).collect()
+    starts = [0, *(end + 1 for end in ends)]
+    want = [(i, a, b - a, i < 3) for i, (a, b) in enumerate(zip(starts, [*ends, size // 2], strict=True))]
+    assert sorted((r.document, r.first_token, r.n_tokens, r.ended) for r in rows) == want
+
+
 def test_odd_blocks(spark):
     one = np.array([1, END, 2], "<u2").tobytes()
     rows = [("f", 0, one, 0), ("f", 4, None, 0), ("f", 5, b"", 0), ("f", 7, one, 0), (None, 0, one, 0)]
