@@ -27,12 +27,12 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from ledgerlake.llm.suffix_arrays import prefix_lengths, suffix_array
-from ledgerlake.llm.texts import covered, read_table
+from ledgerlake.llm.texts import read_table
 from ledgerlake.operators.ranges import store_once
 
 #: Text bytes that one task cuts at a time, pieces of a shard, and pieces of an anchor that a shard takes.
 SEGMENT_BYTES = 8 << 20
-SHARD_PIECES = 8_000
+SHARD_PIECES = 5_000
 CROWDED = 20_000
 
 _ANCHOR = 64  # bytes of an anchor, or a quarter of the window if that is less
@@ -143,11 +143,11 @@ def remove_repeated_bytes(
         out = []
         for value in left["text"].to_pylist() if wanted else []:
             for _, ids, first, last in cut_pieces(value, width):
-                for i in np.flatnonzero(np.isin(ids, np.fromiter(wanted, np.int64, len(wanted)))).tolist():
-                    if found := wanted.pop(int(ids[i]), None):
+                for i, piece in enumerate(ids.tolist()):
+                    if found := wanted.pop(piece, None):
                         whole = value[first[i] : last[i] + width]
                         hashes = _rolling_hashes(np.frombuffer(whole, np.uint8), width).view(np.int64) if found[1] else None
-                        out.append((found[0] % shards, int(ids[i]), None if found[1] else whole, hashes))
+                        out.append((found[0] % shards, piece, None if found[1] else whole, hashes))
         types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["shard", "piece", "content", "windows"])
 
@@ -173,18 +173,20 @@ def remove_repeated_bytes(
         for piece, starts in zip(right["piece"].to_pylist(), right["starts"].to_pylist(), strict=True):
             if found.setdefault(piece, starts) is not None and starts is None:
                 found[piece] = None
-        known, rows = np.fromiter(found, np.int64, len(found)), []
+        rows = []
         for value in left["text"].to_pylist():
-            starts = [np.empty(0, np.int64)]
+            firsts, ends = [], []
             for _, ids, first, last in cut_pieces(value, width) if found else ():
-                for i in np.flatnonzero(np.isin(ids, known)).tolist():
-                    inside = found[int(ids[i])]
-                    starts.append(np.arange(first[i], last[i] + 1) if inside is None else first[i] + np.array(inside))
-            starts = np.concatenate(starts)
-            if not len(starts):
+                for i, piece in enumerate(ids.tolist()):
+                    if piece in found:
+                        inside = found[piece]
+                        firsts += [first[i]] if inside is None else (first[i] + s for s in inside)
+                        ends += [last[i] + width] if inside is None else (first[i] + s + width for s in inside)
+            if not firsts:
                 rows.append((len(value), 0, [], value))
                 continue
-            gone = covered(starts, width, len(value))
+            depth = np.bincount(firsts, minlength=len(value) + 1) - np.bincount(ends, minlength=len(value) + 1)
+            gone = np.cumsum(depth[:-1]) > 0
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
             spans = [{"first": a, "end": b} for a, b in zip(edges[::2], edges[1::2], strict=True)]
             rows.append((len(value), int(gone.sum()), spans, np.frombuffer(value, np.uint8)[~gone].tobytes()))
