@@ -12,13 +12,14 @@ protocols cost no more than a partial count per input partition).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import clean_phone, format_phone, is_valid_phone, text_key
 from ledgerlake.functions.dates import ntz
-from ledgerlake.operators.relational import latest_per_key
+from ledgerlake.operators.relational import latest_per_key, update_from
 from ledgerlake.plans.duck import ends, tkey
 from ledgerlake.sources import new_work_dir, scan_table, storage
 
@@ -126,21 +127,54 @@ def roster_build(
     return storage.replace(roster, roster_table)
 
 
-def roster_all_organisations(patients: DataFrame, phones: DataFrame, roster_table: str) -> DataFrame:
-    """The roster of every organisation at once, published partitioned by org_id.
+def organisation_rosters(patients: DataFrame, phones: DataFrame) -> DataFrame:
+    """Each organisation's members with demographics and formatted phone.
 
     Demographics and phones depend only on the master key, so they are computed once per key
-    and joined to every (organisation, key) pair. Rows are gathered by organisation before the
-    write, which keeps the number of files small; a hot organisation is split over several tasks.
+    and joined to every (organisation, key) pair.
     """
     members = patients.select("org_id", F.col("master_key").alias("mrn")).distinct()
     demo = demographics(patients)
     phone = valid_outreach_phones(phones, patients)
-    roster = format_phones(members.join(demo, "mrn", "left").join(phone, "mrn", "left")).select("org_id", *ROSTER_COLUMNS)
+    return format_phones(members.join(demo, "mrn", "left").join(phone, "mrn", "left")).select("org_id", *ROSTER_COLUMNS)
+
+
+def roster_all_organisations(patients: DataFrame, phones: DataFrame, roster_table: str) -> DataFrame:
+    """The roster of every organisation at once, published partitioned by org_id.
+
+    Rows are gathered by organisation before the write, which keeps the number of files small; a
+    hot organisation is split over several tasks.
+    """
+    roster = organisation_rosters(patients, phones)
     stored = storage.replace(roster.hint("rebalance", "org_id"), roster_table, partition_by=["org_id"])
     return stored.select("org_id", *ROSTER_COLUMNS)
 
 
+def refresh_roster(patients: DataFrame, phones: DataFrame, roster_table: str, since: str | dt.datetime) -> DataFrame:
+    """Bring the stored roster up to date with the rows that arrived after ``since``; says what changed.
+
+    Only the master keys of those rows are built again: their stored members are updated in a new version
+    of the table, and new members are appended to it. A refresh that stops before the append is repaired
+    by repeating it, since the missing members count as new again.
+    """
+    spark, keys = patients.sparkSession, ["org_id", "mrn"]
+    arrived = patients.where(F.col("updated_at") > ntz(since)).select("master_key")
+    arrived = arrived.union(phones.where(F.col("date_updated") > ntz(since)).select("master_key")).distinct()
+    stored = storage.read_current(spark, roster_table).select("org_id", *ROSTER_COLUMNS)
+    current = organisation_rosters(*(t.join(arrived, "master_key", "left_semi") for t in (patients, phones)))
+    values = [c for c in ROSTER_COLUMNS if c != "mrn"]
+    same = reduce(Column.__and__, (F.col(f"now.{c}").eqNullSafe(F.col(f"old.{c}")) for c in values))
+    met = (F.col("now.org_id") == F.col("old.org_id")) & (F.col("now.mrn") == F.col("old.mrn"))
+    change = F.when(F.col("old.mrn").isNull(), "added").when(same, "kept").otherwise("updated").alias("change")
+    changes = storage.replace(current.alias("now").join(stored.alias("old"), met, "left").select("now.*", change), f"{roster_table}_changes")
+
+    assignments = {c: c for c in (*values, "change")}
+    updated = update_from(stored.withColumn("change", F.lit("kept")), changes, keys, assignments)
+    version = storage.publish(updated.hint("rebalance", "org_id"), roster_table, ["org_id"])
+    storage.append_rows(changes.where("change = 'added'"), version, ["org_id"])
+    return spark.read.schema(updated.schema).parquet(version).select("org_id", *ROSTER_COLUMNS, "change")
+
+
 def roster_phone_changes(patients: DataFrame, phones: DataFrame, previous_build: str | dt.datetime) -> DataFrame:
     """Each roster member's phone now and at the previous build, which knew the numbers stored by then."""
     known_then = phones.filter(F.col("date_updated") <= ntz(previous_build))
@@ -332,6 +366,16 @@ SELECT *, CASE WHEN phone IS NOT DISTINCT FROM previous_phone THEN 'same' WHEN p
 FROM f
 """
 
+ROSTER_REFRESH_SQL = f"""
+WITH now AS ({ROSTER_ALL_ORGANISATIONS_SQL}), old AS (
+  WITH patients AS (SELECT * FROM main.patients WHERE updated_at <= TIMESTAMP '{DEFAULT_PREVIOUS_BUILD}'),
+       patient_phones AS (SELECT * FROM main.patient_phones WHERE date_updated <= TIMESTAMP '{DEFAULT_PREVIOUS_BUILD}')
+  SELECT * FROM ({ROSTER_ALL_ORGANISATIONS_SQL})
+)
+SELECT now.*, CASE WHEN old.mrn IS NULL THEN 'added' WHEN now IS NOT DISTINCT FROM old THEN 'kept' ELSE 'updated' END AS change
+FROM now LEFT JOIN old ON now.org_id = old.org_id AND now.mrn = old.mrn
+"""
+
 UNMET_MEASURE_OUTREACH_SQL = f"""
 WITH r AS (
   SELECT master_key AS mrn, protocol_code, recorded_at, {ends('recommendation', 'invalid')} AS unmet,
@@ -403,3 +447,14 @@ def unmet_measure_outreach_job(spark: SparkSession, root: str) -> DataFrame:
 
 def measure_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return measure_scorecard(scan_table(spark, root, "recommendations"))
+
+
+def roster_refresh_job(
+    spark: SparkSession, root: str, previous_build: str | dt.datetime = DEFAULT_PREVIOUS_BUILD, roster_table: str | None = None
+) -> DataFrame:
+    """Build the roster as it was at ``previous_build``, then refresh it with everything that came later."""
+    patients, phones = _patients(spark, root), _phones(spark, root)
+    roster_table = roster_table or f"{new_work_dir(spark, 'roster_refresh')}/roster"
+    known = F.col("updated_at") <= ntz(previous_build), F.col("date_updated") <= ntz(previous_build)
+    roster_all_organisations(patients.where(known[0]), phones.where(known[1]), roster_table)
+    return refresh_roster(patients, phones, roster_table, previous_build)

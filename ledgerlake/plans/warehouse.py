@@ -20,7 +20,7 @@ stores D's facts. Every step is repeatable: re-running D after a stop changes no
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -331,12 +331,21 @@ class Warehouse:
                                               "quantity int, reason string")
         return self.spark.read.parquet(path).select(*REJECT_COLUMNS).filter(F.col("reason").isNotNull())
 
+    def write_stages(self, extracts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace the named stages, all or none: one empty extract stops the load and leaves each as it was.
+
+        The extracts are written beside the current stages and counted there before any becomes current.
+        """
+        folders = {name: storage.prepare(df, self.path("stage", name)) for name, df in extracts.items()}
+        written = {name: self.spark.read.schema(extracts[name].schema).parquet(folder) for name, folder in folders.items()}
+        quality.require_non_empty(quality.row_counts(self.spark, written))
+        for folder in folders.values():
+            storage.make_current(self.spark, folder)
+        return written
+
     def write_stage(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a stage; an empty extract stops the load before any dimension or fact changes."""
-        stored = storage.replace(df, self.path("stage", name))
-        if stored.isEmpty():
-            raise quality.QualityError(f"empty extract: {name}")
-        return stored
+        """Replace one stage unless its extract is empty."""
+        return self.write_stages({name: df})[name]
 
     # dimensions -------------------------------------------------------------
     def merge_dimension(self, spec: Dimension, stage: DataFrame, as_of: dt.date) -> DataFrame:
@@ -546,7 +555,7 @@ def run_daily_load(src: Tables, wh: Warehouse, order_date: dt.date, stop_after:
         "salespeople": salespeople_extract(src.people),
         "orders": orders_extract(src, order_date),
     }
-    stages = {name: wh.write_stage(name, df) for name, df in extracts.items()}
+    stages = wh.write_stages(extracts)
     _stop(stop_after, "extracts")
 
     wh.merge_and_load(CITIES, city_stage(stages["customers"]), as_of)

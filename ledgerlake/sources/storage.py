@@ -124,6 +124,18 @@ def next_version(spark: SparkSession, table: str) -> str:
     return f"{VERSION_PREFIX}{(versions[-1][0] if versions else 0) + 1:06d}"
 
 
+def prepare(df: DataFrame, table: str) -> str:
+    """Write ``df`` as the next version of ``table`` without its marker, so that readers do not see it yet."""
+    folder = f"{table.rstrip('/')}/{next_version(df.sparkSession, table)}"
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return folder
+
+
+def make_current(spark: SparkSession, folder: str) -> None:
+    """Make a prepared version the current one by adding its marker."""
+    write_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of ``table`` and return its folder.
 
@@ -145,9 +157,9 @@ def replace(df: DataFrame, table: str, schema: StructType | None = None, partiti
     return df.sparkSession.read.schema(schema or df.schema).parquet(folder)
 
 
-def append_rows(df: DataFrame, table: str) -> None:
-    """Add rows to a plain (unversioned) parquet table."""
-    df.write.mode("append").parquet(table)
+def append_rows(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Add rows to a plain (unversioned) parquet table, or to one version of a versioned one."""
+    df.write.mode("append").parquet(table, partitionBy=partition_by)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerlake.operators.history import Schedule, scd2_history
 from ledgerlake.operators.keys import assign_surrogate_keys
 from ledgerlake.operators.scd import MergeError, scd1_merge, scd2_merge
 from ledgerlake.plans import warehouse as w
-from ledgerlake.sources import Tables, new_work_dir
+from ledgerlake.sources import new_work_dir, storage, Tables
 
 DIM = "customer_key bigint, customer_name string, category_name string, start_date date, end_date date"
 
@@ -132,8 +132,19 @@ def test_loads_refuse_bad_keys_and_keep_the_published_version(spark):
         with pytest.raises(Exception, match=f"NULL or repeated {message}"):
             wh.load_dimension(w.SALESPEOPLE, bad)
     assert [r.full_name for r in wh.dim("salespeople").collect()] == ["Ann"]
-    with pytest.raises(w.quality.QualityError, match="empty extract"):
-        wh.write_stage("orders", good.limit(0))
+
+
+def test_an_empty_extract_leaves_every_stage_as_it_was(spark):
+    wh = w.Warehouse(spark, new_work_dir(spark, "t_stages"))
+    names = ["customers", "suppliers", "products", "salespeople", "orders"]
+    old, new = (spark.createDataFrame([(x,)], "x string") for x in ("old", "new"))
+    wh.write_stages(dict.fromkeys(names, old))
+    for empty in names:
+        with pytest.raises(w.quality.QualityError, match=f"empty extract.*{empty}"):
+            wh.write_stages({name: new.limit(0) if name == empty else new for name in names})
+        assert [storage.read_current(spark, wh.path("stage", name)).first().x for name in names] == ["old"] * 5
+    wh.write_stage("orders", new)
+    assert storage.read_current(spark, wh.path("stage", "orders")).first().x == "new"
 
 
 def test_facts_without_dimension_rows_are_refused(spark):
