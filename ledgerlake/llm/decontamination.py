@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.texts import read_table, with_text_columns
 
 Q = 8
-#: Passages shorter than this many bytes are no evidence of a copy and are not searched.
+#: Passages shorter than this many bytes have too few q-grams for edits; they are found only as they stand.
 MIN_LENGTH = 24
 #: Passages searched in one pass over the documents; a larger benchmark takes several passes.
 PASS_BYTES = 4 << 20
@@ -150,6 +150,25 @@ class PassageIndex:
         return [found[k] for k in sorted(found)]
 
 
+class ShortPassages:
+    """Passages too short for edits, found where all their words follow one another."""
+
+    def __init__(self, passages: list[tuple[int, bytes]]):
+        self.by_first_word: dict[bytes, list[tuple[int, list[bytes]]]] = {}
+        for item, text in passages:
+            words = text.split()
+            self.by_first_word.setdefault(words[0], []).append((item, words))
+
+    def search(self, text: bytes | None) -> list[dict]:
+        words = normalized(text).split()
+        return [
+            {"item_id": item, "first_word": at, "last_word": at + len(wanted) - 1, "edits": 0}
+            for at, word in enumerate(words)
+            for item, wanted in self.by_first_word.get(word, ())
+            if words[at : at + len(wanted)] == wanted
+        ]
+
+
 def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams * _SPREAD) >> np.uint64(64 - _TABLE_BITS)
 
@@ -161,23 +180,26 @@ def find_passages(
 
     ``benchmark`` has ``item_id`` and ``text``. A passage counts as found if at most ``edit_share`` of
     its bytes were inserted, deleted or replaced (fewer for passages so short that no shared q-gram
-    would be left). Each match names the words it spans, counted from 0. Passages with a null, empty or
-    very short text match nothing, equal passages match each on its own, and a null or empty text has
-    no matches. A benchmark of any size is searched in passes of at most ``pass_bytes``.
+    would be left). Passages under ``MIN_LENGTH`` bytes must stand in the text as whole words, unedited.
+    Each match names the words it spans, counted from 0. Passages without a word match nothing, equal
+    passages match each on its own, and a null or empty text has no matches. An input column ``matches``
+    is replaced. A benchmark of any size is searched in passes of about ``pass_bytes``; the driver builds
+    one pass's index at a time.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "matches"]
-    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") >= MIN_LENGTH)
+    items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where("text is not null")
     passes = max(1, ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / pass_bytes))
     found = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("__searched"))
     names = []
     for n in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toLocalIterator()
-        passages = sorted((r.item_id, t) for r in part if len(t := normalized(bytes(r.text))) >= MIN_LENGTH)
+        passages = sorted((r.item_id, t) for r in part if (t := normalized(bytes(r.text))))
         names.append(f"__matches{n}")
-        index = PassageIndex.build(passages, edit_share) if passages else None
+        long, short = [p for p in passages if len(p[1]) >= MIN_LENGTH], [p for p in passages if len(p[1]) < MIN_LENGTH]
+        indexes = [kind(p) for kind, p in ((lambda p: PassageIndex.build(p, edit_share), long), (ShortPassages, short)) if p]
 
-        def search(texts, index=index):
-            return [[index.search(t) if index else [] for t in texts]]
+        def search(texts, indexes=indexes):
+            return [[[match for index in indexes for match in index.search(t)] for t in texts]]
 
         found = with_text_columns(found, search, f"{names[-1]} {MATCHES}", "__searched")
     return found.select(*(F.col(f"`{c}`") for c in kept), F.concat(*names).alias("matches"))

@@ -12,6 +12,7 @@ documents therefore costs one entry per segment, not one per document, and no pa
 
 from __future__ import annotations
 
+import re
 from math import ceil
 
 import numpy as np
@@ -25,6 +26,9 @@ from ledgerlake.llm.texts import covered, read_table, window_hashes, word_hashes
 SEGMENT_BYTES = 4 << 20
 RANGE_HASHES = 2_000_000
 
+#: A word with the white space after it.
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
+
 _HALF = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 _ASKED = "range long, segment long, hashes binary, flags binary"
@@ -101,13 +105,15 @@ def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, width: int = 35, text: str = "text", keep: list[str] | None = None, segment_bytes: int = SEGMENT_BYTES
+    docs: DataFrame, width: int = 35, text: str = "text", keep: list[str] | None = None, segment_bytes: int = SEGMENT_BYTES,
+    layout: bool = False,
 ) -> DataFrame:
     """Remove every word inside a sequence of ``width`` words that also starts anywhere else.
 
     All occurrences go, the first included, whether they lie in one document or in several; sequences
     are judged on the input texts. Returns the columns ``keep`` (default: all) with ``n_words``,
-    ``n_removed`` and ``kept_words``, the remaining words joined by one space. Null and empty texts
+    ``n_removed`` and ``kept_words``, the remaining words joined by one space, or each with the white space
+    that follows it in the text if ``layout`` is set. Input columns with these names are replaced. Null and empty texts
     have no words. Every input row gives one row; equal rows repeat each other's words and so lose them.
     ``docs`` must be a stable source, such as a stored table, since it is read more than once.
     """
@@ -156,16 +162,17 @@ def remove_repeated_passages(
         known, counts, removed, remaining = _known(right, False), [], [], []
         for t in left["text"].to_pylist():
             words = t.split() if t else []
-            gone = 0
+            gone, whole = 0, t or b"" if layout else b" ".join(words)
             if len(known) and len(words) >= width:
                 starts = _among(window_hashes(word_hashes(words), width), known)
                 if len(starts):
                     inside = covered(starts, width, len(words))
                     gone = int(inside.sum())
-                    words_left = [w for w, x in zip(words, inside.tolist(), strict=True) if not x]
+                    parts = [m.group() for m in _WORD.finditer(t)] if layout else words
+                    whole = (b"" if layout else b" ").join(w for w, x in zip(parts, inside.tolist(), strict=True) if not x)
             counts.append(len(words))
             removed.append(gone)
-            remaining.append(b" ".join(words_left if gone else words))
+            remaining.append(whole)
         columns = {"row": left["row"], "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
         return pa.table(columns | {"kept_words": pa.array(remaining, pa.binary()).cast(pa.string())})
 

@@ -70,7 +70,8 @@ def token_counts(blocks: DataFrame, separator: int, token_type: str = "<u2") ->
     """One row per document: ``file``, ``document`` (from 0), ``first_token``, ``n_tokens``, ``ended``.
 
     ``blocks`` has ``file``, ``block`` (in order, gaps allowed) and ``tokens``, whole numbers of the numpy
-    type ``token_type`` as bytes; other columns are ignored, and null or empty blocks hold no tokens. The
+    type ``token_type`` as bytes; other columns are ignored, and null or empty blocks hold no tokens. Bytes
+    at a block's end that make no whole number, as in a file cut off while it was written, are left out. The
     separator is not counted. Two separators in a row enclose a document of no tokens. Tokens after a
     file's last separator form a last document with ``ended`` false. Blocks must not repeat in a file.
     """
@@ -80,7 +81,8 @@ def token_counts(blocks: DataFrame, separator: int, token_type: str = "<u2") ->
         for batch in batches:
             ends, sizes = [], []
             for content in batch.column(2).to_pylist():
-                tokens = np.frombuffer(content or b"", token_type)
+                content = content or b""
+                tokens = np.frombuffer(content, token_type, len(content) // np.dtype(token_type).itemsize)
                 ends.append(np.flatnonzero(tokens == separator))
                 sizes.append(len(tokens))
             columns = [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(ends, pa.list_(pa.int64()))]

@@ -65,3 +65,10 @@ def test_without_rows(spark, documents, prose):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert find_passages(documents([prose(50)]), empty).first().matches == []
     assert find_passages(documents([]), empty).collect() == []
+
+
+def test_short_passages_are_found_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "So: to be or\nNOT to be."), (2, "unto be or not to bees"), (3, None), (4, "to be or not to be.")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "to be or not to be."), (8, "or not"), (9, " "), (10, None)], "item_id long, text string")
+    found = {r.doc_id: [(m.item_id, m.first_word, m.last_word) for m in r.matches] for r in find_passages(docs, items).collect()}
+    assert found == {1: [(7, 1, 6), (8, 3, 4)], 2: [(8, 2, 3)], 3: [], 4: [(7, 0, 5), (8, 2, 3)]}

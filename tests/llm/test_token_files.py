@@ -59,3 +59,8 @@ def test_odd_blocks(spark):
     found = sorted((r.file or "", r.document, r.n_tokens, r.ended) for r in token_counts(blocks, END).collect())
     assert found == [("", 0, 1, True), ("", 1, 1, False), ("f", 0, 1, True), ("f", 1, 2, True), ("f", 2, 1, False)]
     assert token_counts(blocks.limit(0), END).collect() == []
+
+
+def test_a_trailing_half_token_is_left_out(spark):
+    blocks = spark.createDataFrame([("f", 0, bytearray(b"\x05\x00\x00\x00\x07\x00\x09"))], "file string, block long, tokens binary")
+    assert sorted((r.n_tokens, r.ended) for r in token_counts(blocks, 0).collect()) == [(1, False), (1, True)]
