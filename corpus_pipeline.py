@@ -2,12 +2,14 @@
 
 Every stage takes the documents that the stage before it kept and returns them with the same columns;
 the last one adds their pieces. ``run`` writes each stage's result as Parquet to the shared work folder
-and reads it back, so a lost executor never repeats an earlier stage.
+and reads it back, so a lost executor never repeats an earlier stage, and a run that was stopped can
+continue after its last complete stage.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,26 @@ from ledgerlake.llm.quality_rules import judge_quality
 from ledgerlake.llm.simhash import drop_near_duplicates
 from ledgerlake.llm.substring_dedup import remove_repeated_passages
 from ledgerlake.llm.texts import read_table
-from ledgerlake.sources.storage import work_root
+from ledgerlake.sources.storage import exists, work_root
+
+
+def _with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator that adds columns, and return the columns of ``docs``.
+
+    All but key and text travel in one struct, so that a column of ``docs`` with the name of an added one
+    keeps its own values.
+    """
+    plain = ("doc_id", "text")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in plain]
+    packed = docs.select(*plain, F.struct(F.lit(0).alias("__none"), *others).alias("__document"))
+    back = [F.col(c) if c in plain else F.col("__document").getField(c).alias(c) for c in docs.columns]
+    return operator(packed).select(*back)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs, read_table(spark, root, "labels")).where("kept").select(*docs.columns)
+    labels = read_table(spark, root, "labels")
+    return _with_own_columns(docs, lambda d: judge_quality(d, labels).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,16 +48,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the 35-word sequences that occur more than once; others stay as they are."""
-    text = F.when(F.col("n_removed") > 0, F.col("kept_words")).otherwise(F.col("text"))
-    cut = remove_repeated_passages(docs).withColumn("text", text)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Documents without the 35-word sequences that occur more than once; the rest keeps its line breaks."""
+
+    def cut(packed: DataFrame) -> DataFrame:
+        text = F.when(F.col("n_removed") > 0, F.col("kept_words")).otherwise(F.col("text"))
+        return remove_repeated_passages(packed, layout=True).withColumn("text", text)
+
+    shorter = _with_own_columns(docs, cut)
+    return shorter.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else shorter
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = find_passages(docs, read_table(spark, root, "benchmark"))
-    return found.where(F.size("matches") == 0).select(*docs.columns)
+    benchmark = read_table(spark, root, "benchmark")
+    return _with_own_columns(docs, lambda d: find_passages(d, benchmark).where(F.size("matches") == 0))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,12 +78,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir`` and return the encoded corpus."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir`` and return the encoded corpus.
+
+    ``folder`` holds the stages' results (default: a new one in the shared work folder). Given the folder
+    of an earlier run over the same documents, stages that it completed are not repeated.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    folder = f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = folder or f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (name, stage) in enumerate(STAGES):
         path = f"{folder}/{number}-{name}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        if not exists(spark, f"{path}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
