@@ -63,7 +63,11 @@ FACT_SCHEMA = (
     "total_after_tax decimal(18,2)"
 )
 FACT_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
-REJECT_COLUMNS = ["order_date", "customer_name", "city_name", "item_name", "supplier_name", "logon_name", "quantity", "reason"]
+REJECT_SCHEMA = (
+    "order_date date, customer_name string, city_name string, item_name string, supplier_name string, logon_name string, "
+    "quantity int, reason string"
+)
+REJECT_COLUMNS = [c.split()[0] for c in REJECT_SCHEMA.split(", ")]
 FACT_NAME_COLUMNS = [
     "customer_name", "city_name", "product_name", "logon_name", "supplier_name", "date_key", "quantity", "unit_price",
     "tax_rate", "total_before_tax", "total_after_tax",
@@ -318,18 +322,16 @@ class Warehouse:
         return storage.read_current(self.spark, self.path("dim", name), _struct(self.spark, DIM_SCHEMAS[name]))
 
     def facts(self) -> DataFrame:
-        path = self.path("fact", "orders")
-        if not storage.list_names(self.spark, path):
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.parquet(path).select(*FACT_COLUMNS).filter(F.col("customer_key").isNotNull())
+        return self._stored_orders("fact", FACT_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        path = self.path("rejects", "orders")
-        if not storage.list_names(self.spark, path):
-            return self.spark.createDataFrame([], "order_date date, customer_name string, city_name string, "
-                                              "item_name string, supplier_name string, logon_name string, "
-                                              "quantity int, reason string")
-        return self.spark.read.parquet(path).select(*REJECT_COLUMNS).filter(F.col("reason").isNotNull())
+        return self._stored_orders("rejects", REJECT_SCHEMA)
+
+    def _stored_orders(self, kind: str, schema: str) -> DataFrame:
+        path = self.path(kind, "orders")
+        if not storage.exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path).select(*_columns(schema))
 
     def write_stages(self, extracts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the named stages, all or none: one empty extract stops the load and leaves each as it was.
@@ -379,43 +381,53 @@ class Warehouse:
 
     # facts ------------------------------------------------------------------
     def fact_orphans(self, facts: DataFrame) -> DataFrame:
-        checks = [
-            ("customer_key", "customers"), ("city_key", "cities"), ("product_key", "products"),
-            ("salesperson_key", "salespeople"), ("supplier_key", "suppliers"), ("date_key", "date"),
-        ]
-        found = []
-        for column, name in checks:
-            # One row per key value: the check's size follows the dimensions, not the facts.
-            keys = facts.groupBy(F.col(column).alias("key")).agg(F.min("date_key").alias("day"))
-            missing = quality.orphans(keys, "fact_orders", "day", "key", self.dim(name), column)
-            found.append(missing.withColumn("relation", F.lit(f"fact_orders.{column}")))
-        return reduce(DataFrame.unionByName, found)
-
-    def load_orders(self, stage: DataFrame, dates: list[dt.date]) -> None:
+        """Key values without a dimension row, per fact column, each with the first day that uses it.
+
+        The facts are read once and reduced to their distinct keys before any dimension is looked at.
+        """
+        dimensions = {
+            "customer_key": "customers", "city_key": "cities", "product_key": "products",
+            "salesperson_key": "salespeople", "supplier_key": "suppliers", "date_key": "date",
+        }
+        used = [F.struct(F.lit(c).alias("relation"), F.col(c).cast("long").alias("key")) for c in dimensions]
+        keys = facts.select(F.col("date_key").alias("day"), F.inline(F.array(*used))).groupBy("relation", "key").agg(F.min("day").alias("day"))
+        known = [self.dim(name).select(F.lit(c).alias("relation"), F.col(c).cast("long").alias("key")) for c, name in dimensions.items()]
+        return keys.where("key is not null").join(reduce(DataFrame.union, known), ["relation", "key"], "left_anti")
+
+    def load_orders(self, stage: DataFrame, dates: list[dt.date], delivery: int | None = None) -> None:
         """Resolve staged order rows of the given dates and replace those dates' facts and rejects."""
         dims = {name: self.dim(name) for name in DIMENSIONS}
         judged = storage.replace(judge_orders(stage, dims), self.path("preload", "facts"))
-        self.store_facts(*split_judged(judged), dates)
+        self.store_facts(*split_judged(judged), dates, delivery)
 
-    def store_facts(self, facts: DataFrame, rejects: DataFrame, dates: list[dt.date]) -> None:
-        """Replace the fact and reject partitions of every loaded date; other dates stay.
+    def store_facts(self, facts: DataFrame, rejects: DataFrame, dates: list[dt.date], delivery: int | None = None) -> None:
+        """Replace the facts and rejects of every loaded date; other dates stay.
 
-        Every key must match its dimension and the date key a calendar row, else nothing is written.
+        A date that is loaded bit by bit has several deliveries. With a ``delivery`` number only that one's
+        rows are replaced, without it the whole date. Every key must match its dimension and the date key a
+        calendar row, else nothing is written.
         """
         if not dates:
             return
         quality.require_no_rows(self.fact_orphans(facts), "fact keys without dimension rows")
-        days = self.spark.createDataFrame([(as_date(d),) for d in dates], "order_date date")
-        self._replace_days(rejects.select(*REJECT_COLUMNS), days, "order_date", "rejects")
-        self._replace_days(facts.select(*FACT_COLUMNS), days.select(date_key("order_date").alias("date_key")), "date_key", "fact")
-
-    def _replace_days(self, rows: DataFrame, days: DataFrame, column: str, kind: str) -> None:
-        """Overwrite the partitions of ``days``. Each gets one row of NULLs, which readers skip, so that
-        a day left without rows is replaced too; a large day is written by several tasks."""
+        self._replace_days(rejects.select(*REJECT_COLUMNS), "order_date", [as_date(d).isoformat() for d in dates], "rejects", delivery)
+        self._replace_days(facts.select(*FACT_COLUMNS), "date_key", [as_date(d).strftime("%Y%m%d") for d in dates], "fact", delivery)
+
+    def _replace_days(self, rows: DataFrame, column: str, days: list[str], kind: str, delivery: int | None) -> None:
+        """Overwrite the partitions of the rows, then those of the given days that should now be empty."""
+        path, number = self.path(kind, "orders"), delivery or 0
+        stored = storage.matching(self.spark, f"{path}/{column}=*/delivery={'*' if delivery is None else number}")
+        of_days = {f"{column}={day}" for day in days}
+        stored = [folder for folder in stored if folder.split("/")[-2] in of_days]
         (
-            rows.unionByName(days, allowMissingColumns=True).hint("rebalance", column).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path(kind, "orders"))
+            rows.withColumn("delivery", F.lit(number)).hint("rebalance", column).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(column, "delivery").parquet(path)
         )
+        if stored:
+            written = tuple(f"/{column}={r[0]}/delivery={number}" for r in rows.select(column).distinct().collect())
+            for folder in stored:
+                if not folder.endswith(written):
+                    self.spark.createDataFrame([], rows.drop(column).schema).write.mode("overwrite").parquet(folder)
 
     def facts_with_names(self, date_keys: list[int] | None = None) -> DataFrame:
         """Stored facts joined back to their stored dimension rows, keys replaced by names."""

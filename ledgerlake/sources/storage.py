@@ -41,6 +41,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if its folder does not exist."""
+    fs, p = _fs(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(p) or []]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (progress markers); replaced if it exists."""
     fs, p = _fs(spark, path)

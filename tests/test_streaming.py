@@ -86,7 +86,14 @@ def test_fact_stream_equals_backfill(spark, sf001):
     wh = w.Warehouse(spark, new_work_dir(spark, "t_fstream"))
     _land(pieces, land, "order_lines", 2)
     fact_orders_stream(spark, src, land, wh, f"{wh.root}/ck", start, end, max_files_per_trigger=1)
+    fact_files = set(spark.read.parquet(wh.path("fact", "orders")).where("delivery > 0").inputFiles())
     _land(pieces, land, "order_lines", 3)
     got = fact_orders_stream(spark, src, land, wh, f"{wh.root}/ck", start, end, max_files_per_trigger=1)
-    want = bf.run_backfill(src, w.Warehouse(spark, new_work_dir(spark, "t_fbf")), start, end)
+    batch = w.Warehouse(spark, new_work_dir(spark, "t_fbf"))
+    want = bf.run_backfill(src, batch, start, end)
     assert rows_of(got) == rows_of(want) and rows_of(got)
+    assert rows_of(wh.rejects()) == rows_of(batch.rejects())
+    stored = spark.read.parquet(wh.path("fact", "orders"))
+    assert stored.count() == got.count() and fact_files and fact_files <= set(stored.inputFiles())
+    bf.reload_dates(src, wh, [start])
+    assert rows_of(wh.facts_with_names()) == rows_of(want) and rows_of(wh.rejects()) == rows_of(batch.rejects())
