@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontamination import find_passages
@@ -92,3 +93,29 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def report_by_source(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Documents and words of every source after each stage, and the share of each that the stage removed.
+
+    Stage 0 is the input. A source that a stage removes entirely keeps a row of zeros. Documents without a
+    source are reported under NULL. The corpus is prepared first, or continued in ``folder``.
+    """
+    folder = folder or f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
+    run(spark, sf_dir, folder)
+    tables = {"input": read_table(spark, sf_dir, "documents")}
+    tables |= {name: spark.read.parquet(f"{folder}/{number}-{name}") for number, (name, _) in enumerate(STAGES)}
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    rows = [t.select(F.lit(number).alias("number"), "source", words.cast("long").alias("words")) for number, t in enumerate(tables.values())]
+    counts = reduce(DataFrame.union, rows).groupBy("source", "number").agg(F.count("*").alias("documents"), F.sum("words").alias("words"))
+    stages = F.array(*(F.struct(F.lit(number).alias("number"), F.lit(name).alias("stage")) for number, name in enumerate(tables)))
+    every = counts.where("number = 0").select("source", F.inline(stages)).alias("every")
+    met = F.col("every.source").eqNullSafe(F.col("counts.source")) & (F.col("every.number") == F.col("counts.number"))
+    found = every.join(counts.alias("counts"), met, "left").select(
+        "every.*", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("documents", "words"))
+    )
+    before = Window.partitionBy("source").orderBy("number")  # one row per stage
+    removed = [
+        (1 - F.try_divide(F.col(c), F.lag(c).over(before))).alias(f"removed_{c}") for c in ("documents", "words")
+    ]
+    return found.select("source", F.col("number").alias("stage_number"), "stage", "documents", "words", *removed)
