@@ -17,6 +17,7 @@ from ledgerlake.plans import roster as rs
 from ledgerlake.plans import timeseries as ts
 from ledgerlake.plans import warehouse as w
 from ledgerlake.sources import Tables, new_work_dir, scan_table
+from ledgerlake.sources.tables import SCHEMAS
 from ledgerlake.streaming.cases_stream import cases_stream_upsert
 from ledgerlake.streaming.coverage_stream import coverage_stream
 from ledgerlake.streaming.facts_stream import fact_orders_stream
@@ -76,6 +77,35 @@ def test_coverage_stream_restart(spark, odd):
     assert rows_of(got) == rows_of(ts.coverage_clean(cases, vacc))
 
 
+def test_coverage_stream_changes(spark):
+    """In-order days add only themselves; late, withdrawn and case changes reach all days that they affect."""
+    at = dt.datetime(2021, 5, 1)
+
+    def cases(days):
+        rows = [("AAA", "Asia", "Aland", dt.date(2021, 1, d), 1000.0, 1.0, 1.0, "0", "0", at) for d in days]
+        return spark.createDataFrame(rows, SCHEMAS["daily_cases"])
+
+    land, out = _landing(), new_work_dir(spark, "t_cov_changes")
+    rows = []
+
+    def run(days, *arrived):
+        new = [("AAA", "Aland", dt.date(2021, 1, d), n, 0.0, at + dt.timedelta(hours=len(rows))) for d, n in arrived]
+        rows.extend(new)
+        if new:
+            table = spark.createDataFrame(new, SCHEMAS["daily_vaccinations"]).toArrow()
+            pq.write_table(table, f"{land}/daily_vaccinations_{len(rows)}.parquet", coerce_timestamps="us")
+        got = coverage_stream(spark, land, cases(days), out, f"{out}/ck")
+        assert rows_of(got) == rows_of(ts.coverage_clean(cases(days), spark.createDataFrame(rows, SCHEMAS["daily_vaccinations"])))
+        stored = spark.read.parquet(f"{out}/coverage_changes")
+        return stored.count(), {r.date.day: r.rolling_people_vaccinated for r in got.collect()}
+
+    assert run([1, 2, 4], (1, "10"), (2, "20")) == (2, {1: 10, 2: 30})
+    assert run([1, 2, 4], (4, "5")) == (3, {1: 10, 2: 30, 4: 35})
+    assert run([1, 2, 4], (2, None)) == (5, {1: 10, 4: 15})
+    assert run([1, 2, 3, 4], (3, "7"))[1] == {1: 10, 3: 17, 4: 22}
+    assert run([2, 3, 4])[1] == {3: 7, 4: 12}
+
+
 def test_fact_stream_equals_backfill(spark, sf001):
     src = Tables(spark, sf001)
     start, end = dt.date(2021, 3, 1), dt.date(2021, 3, 5)
