@@ -137,7 +137,8 @@ def fit_forest(
     """Grow the forest and set its threshold from labelled documents.
 
     At most ``max_rows`` labelled documents of each quality are used, those with the smallest key hash,
-    so the fit costs the same whatever the size of the corpus. Good ones that pass the fixed limits
+    so the fit costs the same whatever the size of the corpus. Where many documents share a labelled key,
+    ``4 * max_rows`` of them are used, in key order. Good ones that pass the fixed limits
     grow the forest. The threshold lies halfway between the score that only the share ``rejected`` of
     good documents exceeds and the next higher one of a bad document, if there is one. None without good
     labelled documents.
