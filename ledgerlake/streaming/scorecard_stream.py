@@ -18,7 +18,7 @@ from ledgerlake.streaming.common import run_until_caught_up
 def scorecard_stream(
     spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the scorecard stream over every file available in ``source``; returns the table."""
+    """Run the scorecard stream over every file available in ``source``; returns the table (empty until rows arrive)."""
     stream = read_stream(spark, source, "recommendations", max_files_per_trigger)
     counts = classify_recommendations(stream).groupBy("protocol_code").agg(
         *[F.sum(name).alias(name) for _, name in MEASURE_CLASSES]
@@ -28,7 +28,7 @@ def scorecard_stream(
         storage.publish(score(batch), table)
 
     run_until_caught_up(counts, publish, checkpoint, output_mode="complete")
-    return storage.read_current(spark, table).orderBy("protocol_code")
+    return storage.read_current(spark, table, score(counts).schema).orderBy("protocol_code")
 
 
 def scorecard_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -53,6 +53,16 @@ def test_scorecard_stream_restart(spark, odd):
     assert rows_of(got) == rows_of(rs.measure_scorecard(recs))
 
 
+def test_streams_read_tables_that_are_folders(spark, odd):
+    """Spark stores a table as a folder whose files are not named after it."""
+    recs, land, out = scan_table(spark, odd, "recommendations"), _landing(), new_work_dir(spark, "t_folder")
+    assert scorecard_stream(spark, land, f"{out}/none", f"{out}/none_ck").collect() == []
+    recs.repartition(3).write.parquet(f"{land}/recommendations.parquet")
+    scan_table(spark, odd, "cities").write.parquet(f"{land}/cities.parquet")
+    got = scorecard_stream(spark, land, f"{out}/t", f"{out}/ck", max_files_per_trigger=2)
+    assert rows_of(got) == rows_of(rs.measure_scorecard(recs)) and rows_of(got)
+
+
 def test_cases_stream_restart(spark, odd):
     cases = scan_table(spark, odd, "daily_cases")
     pieces = _split(cases, 3)
