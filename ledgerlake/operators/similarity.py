@@ -1,44 +1,65 @@
-"""Finding similar texts without comparing every pair."""
+"""Finding similar texts, with a full comparison only for the few pairs that can be similar."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters of a gram. An edit changes at most this many grams of a text.
-GRAM = 2
+#: Names of either side in one block of pairs.
+BLOCK = 8192
+#: How many numbers of 64 bits hold the characters of a name.
+MASKS = 2
+
+
+def _with_characters(names: DataFrame) -> DataFrame:
+    """Add ``length`` and the name's characters as bits: one for each character and how often it came before."""
+
+    def bit(place: Column) -> Column:
+        character, so_far = F.substring("name", place, F.lit(1)), F.substring("name", F.lit(1), place)
+        return F.pmod(F.xxhash64(character, F.char_length(F.replace(so_far, character, F.lit(""))) - place), F.lit(64 * MASKS))
+
+    def mask(number: int) -> Column:
+        own = F.filter("bits", lambda b: F.floor(b / 64) == number)
+        shifted = F.transform(own, lambda b: F.call_function("shiftleft", F.lit(1).cast("long"), (b % 64).cast("int")))
+        return F.aggregate(shifted, F.lit(0).cast("long"), lambda found, b: found.bitwiseOR(b)).alias(f"mask{number}")
+
+    bits = names.select("name", F.char_length("name").alias("length"), F.transform(F.sequence(F.lit(1), F.char_length("name")), bit).alias("bits"))
+    return bits.select("name", "length", *map(mask, range(MASKS)))
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, least: float = 0.85) -> DataFrame:
     """Pairs ``(left, right, similarity)`` of names with a similarity of at least ``least``.
 
     Similarity is 1 - edits / characters of the longer name, where an edit inserts, deletes or replaces
-    one character. Both inputs have one column ``name`` without repeats or NULLs.
+    one character. Both inputs have one column ``name`` without repeats or NULLs. Names of one character,
+    which resemble only themselves, are left out.
 
-    With ``k`` edits, two names share all but ``GRAM * k`` of their grams. Each name is therefore listed
-    under its ``GRAM * k + 1`` rarest grams only, of which a similar name must share one, so common word
-    parts bring no pairs together. No pair is missed for ``least`` of 0.7 or more.
+    An edit takes at most one character from a name and adds at most one. Names of which one has more
+    characters that the other lacks than ``least`` allows edits are therefore told apart by their bits,
+    and no pair is missed. The pairs are cut into blocks of bounded size, which any number of tasks share.
     """
-    if least < 0.7:
-        raise ValueError("least must be 0.7 or more")
-    sides = left.select("name", F.lit(0).alias("side")).union(right.select("name", F.lit(1).alias("side")))
-    names = sides.where(F.char_length("name") >= GRAM).withColumn("length", F.char_length("name"))
-    starts = F.sequence(F.lit(1), F.col("length") - GRAM + 1)
-    grams = names.select("*", F.posexplode(F.transform(starts, lambda i: F.substring("name", i, F.lit(GRAM)))).alias("at", "gram"))
-    # equal grams of one name are numbered, so that each counts
-    number = F.row_number().over(Window.partitionBy("side", "name", "gram").orderBy("at"))
-    grams = grams.withColumn("gram", F.concat("gram", number.cast("string")))
-    rarity = grams.groupBy("gram").agg(F.count("*").alias("names"))
-    longest = F.floor(F.col("length") / least + 1e-9)
-    edits = F.floor(longest * (1 - least) + 1e-9)
-    place = F.row_number().over(Window.partitionBy("side", "name").orderBy("names", "gram"))
-    listed = grams.join(rarity, "gram").withColumn("place", place).where(F.col("place") <= GRAM * edits + 1)
+    sides = [_with_characters(d.where(F.char_length("name") > 1)) for d in (left, right)]
+    blocks = [d.count() // BLOCK + 1 for d in (left, right)]
 
     def of(side: int, name: str) -> DataFrame:
-        return listed.where(F.col("side") == side).select("gram", F.col("name").alias(name), F.col("length").alias(f"{name}_length"))
+        own, others = F.pmod(F.xxhash64("name"), F.lit(blocks[side])), F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - side] - 1)))
+        placed = sides[side].select("*", own.alias("own"), others.alias("other"))
+        row, column = ("own", "other") if side == 0 else ("other", "own")
+        block = (F.col(row) * blocks[1] + F.col(column)).alias("block")
+        renamed = [F.col(c).alias(f"{name}_{c}") for c in sides[side].columns]
+        return placed.select(block, *renamed).repartition(blocks[0] * blocks[1], "block")
 
     longer, shorter = F.greatest("left_length", "right_length"), F.least("left_length", "right_length")
-    candidates = of(0, "left").join(of(1, "right"), "gram").where(shorter >= least * longer - 1e-9)
-    pairs = candidates.select("left", "right", longer.alias("longer")).distinct()
-    similarity = 1 - F.levenshtein("left", "right") / F.col("longer")
-    return pairs.select("left", "right", similarity.alias("similarity")).where(F.col("similarity") >= least - 1e-9)
+    edits = F.floor(longer * (1 - least) + 1e-9)
+
+    def lacking(a: str, b: str) -> Column:
+        return reduce(add, (F.bit_count(F.col(f"{a}_mask{n}").bitwiseAND(F.bitwise_not(f"{b}_mask{n}"))) for n in range(MASKS)))
+
+    may_be_similar = (shorter >= least * longer - 1e-9) & (lacking("left", "right") <= edits) & (lacking("right", "left") <= edits)
+    candidates = of(0, "left").hint("shuffle_hash").join(of(1, "right"), "block").where(may_be_similar)
+    similarity = 1 - F.levenshtein("left_name", "right_name") / longer
+    pairs = candidates.select(F.col("left_name").alias("left"), F.col("right_name").alias("right"), similarity.alias("similarity"))
+    return pairs.where(F.col("similarity") >= least - 1e-9)

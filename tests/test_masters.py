@@ -8,6 +8,7 @@ import random
 import pytest
 from comparisons import assert_matches_sql
 
+from ledgerlake.operators import similarity
 from ledgerlake.operators.similarity import similar_pairs
 from ledgerlake.plans import change_log, masters
 
@@ -82,3 +83,12 @@ def test_change_log(spark, tmp_path):
         found = change_log.log_changes(changes, log).orderBy("load_date").collect()
         # staged, added, returned, changed, unchanged, ended
         assert [tuple(r)[2:] for r in found] == [(2, 2, 0, 0, 0, 0), (2, 1, 0, 0, 1, 1), (2, 0, 0, 1, 1, 0), (3, 0, 1, 0, 2, 0), (2, 0, 0, 0, 2, 1)]
+
+
+def test_pairs_over_many_blocks_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 7)
+    names = [f"{a}{b}{c} goods (shop {a}{c})" for a in "abcd" for b in "efg" for c in "hij"]
+    changed = {n[:2] + n[3:] for n in names}
+    frames = [spark.createDataFrame([(n,) for n in part], "name string") for part in (names, sorted(changed))]
+    found = {(r.left, r.right) for r in similar_pairs(*frames).collect()}
+    assert found == {(a, b) for a in names for b in changed if 1 - edits(a, b) / max(len(a), len(b)) >= 0.85}
