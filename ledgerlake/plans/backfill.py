@@ -26,7 +26,7 @@ from ledgerlake.functions.dates import as_date
 from ledgerlake.operators.history import Schedule, scd1_history
 from ledgerlake.operators.scd import MergeError
 from ledgerlake.plans import warehouse as w
-from ledgerlake.plans.reports import late_dates, late_order_reload
+from ledgerlake.plans.reports import LINES_PER_TASK, late_dates, late_order_reload
 from ledgerlake.sources import Tables, storage
 
 DEFAULT_START, DEFAULT_END = dt.date(2020, 1, 1), dt.date(2023, 12, 31)
@@ -95,7 +95,8 @@ def run_backfill(src: Tables, wh: w.Warehouse, start: dt.date = DEFAULT_START, e
             raise MergeError(f"{todo[0]} lies before the first loaded date {done[0]}")
         load_dimensions(src, wh, todo)
         orders = src.sales_orders.filter(F.col("order_date").isin(todo))
-        staged = w.stage_orders(src, orders).withColumn("year", F.year("order_date"))
+        tasks = src.order_lines.count() // LINES_PER_TASK + 1
+        staged = w.stage_orders(src, orders, tasks=tasks).withColumn("year", F.year("order_date"))
         staged = storage.replace(staged, wh.path("stage", "orders"), partition_by=["year"])
         for year in sorted({d.year for d in todo}):
             days = [d for d in todo if d.year == year]

@@ -175,16 +175,24 @@ def orders_extract(src: Tables, order_date: dt.date) -> DataFrame:
     return stage_orders(src, orders)
 
 
-def stage_orders(src: Tables, orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def stage_orders(src: Tables, orders: DataFrame, lines: DataFrame | None = None, tasks: int = 1) -> DataFrame:
     """Staged rows for the given orders (any number of dates): every master is looked up as of
     the last instant of the row's own order date, by an equi-join on its id with a range
-    residual on validity. A master has few versions per id, so the join fan-out is bounded."""
+    residual on validity. A master has few versions per id, so the join fan-out is bounded.
+
+    What belongs to an order is looked up before its lines are joined. With many lines, ``tasks``
+    says over how many tasks they are spread."""
+
+    def spread(df: DataFrame) -> DataFrame:
+        return df.repartition(tasks, "order_id") if tasks > 1 else df
+
     o = orders.select("order_id", "order_date", "customer_id", "salesperson_person_id", order_end_of_day().alias("__t"))
     # Keep only the lines of the staged orders first: the staged orders are the small side, so
     # this semi-join broadcasts them and streams the line table once, instead of shuffling it.
     lines = (lines if lines is not None else src.order_lines).select(
         "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate"
-    ).join(o.select("order_id"), "order_id", "left_semi")
+    )
+    lines = spread(lines).join(o.select("order_id"), "order_id", "left_semi")
 
     def as_of(versions: DataFrame, id_col: str, cols: list[Column], left: DataFrame, left_id: str) -> DataFrame:
         v = versions.select(F.col(id_col).alias(f"__{id_col}"), F.col("valid_from").alias("__vf"),
@@ -192,19 +200,20 @@ def stage_orders(src: Tables, orders: DataFrame, lines: DataFrame | None = None)
         cond = (left[left_id] == v[f"__{id_col}"]) & (v["__vf"] <= left["__t"]) & (left["__t"] < v["__vt"])
         return left.join(v, cond, "left").drop(f"__{id_col}", "__vf", "__vt")
 
-    staged = o.join(lines, "order_id", "left")
     staged = as_of(src.customers, "customer_id", [F.col("customer_name"), F.col("delivery_city_id").alias("__city_id")],
-                   staged, "customer_id")
+                   o, "customer_id")
     geo = src.cities.select(
         F.col("city_id").alias("__city_id"), "city_name", F.col("state_province_name").alias("province_name"), "country_name",
     )
     staged = staged.join(geo, "__city_id", "left")
+    logons = src.people.select(F.col("person_id").alias("salesperson_person_id"), "logon_name")
+    staged = staged.join(logons, "salesperson_person_id", "left")
+    staged = spread(staged).join(lines, "order_id", "left")
     staged = as_of(src.stock_items, "stock_item_id",
                    [F.col("stock_item_name").alias("item_name"), F.col("supplier_id").alias("__item_supplier")],
                    staged, "stock_item_id")
     staged = as_of(src.suppliers, "supplier_id", [F.col("supplier_name")], staged, "__item_supplier")
-    logons = src.people.select(F.col("person_id").alias("salesperson_person_id"), "logon_name")
-    return staged.join(logons, "salesperson_person_id", "left").select(*ORDER_STAGE_COLUMNS)
+    return staged.select(*ORDER_STAGE_COLUMNS)
 
 
 def order_end_of_day() -> Column:

@@ -309,3 +309,10 @@ def test_rejects_match_reference_sql(spark, scale, request):
 
     folder = request.getfixturevalue(scale)
     assert_matches_sql(w.fact_orders_rejects_job(spark, folder), w.FACT_ORDERS_REJECTS_SQL, folder)
+
+
+def test_staged_orders_are_the_same_over_many_tasks(spark, odd):
+    src = Tables(spark, odd)
+    few, many = (w.stage_orders(src, src.sales_orders, tasks=n) for n in (1, 12))
+    assert "REPARTITION_BY_NUM" in many._jdf.queryExecution().toString()
+    assert few.exceptAll(many).isEmpty() and many.exceptAll(few).isEmpty() and few.count() >= src.sales_orders.count()
