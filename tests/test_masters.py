@@ -92,3 +92,12 @@ def test_pairs_over_many_blocks_are_all_found(spark, monkeypatch):
     frames = [spark.createDataFrame([(n,) for n in part], "name string") for part in (names, sorted(changed))]
     found = {(r.left, r.right) for r in similar_pairs(*frames).collect()}
     assert found == {(a, b) for a in names for b in changed if 1 - edits(a, b) / max(len(a), len(b)) >= 0.85}
+
+
+def test_few_names_are_compared_in_full():
+    names = [f"{a}{b}{c}dunquepa traders (shop {a})" for a in ("ven", "kor") for b in ("jat", "lim") for c in ("ha", "os")]
+    anagrams = [n[:16][::-1] + n[16:] for n in names]
+    found = [(names[i], anagrams[j]) for a, b in similarity.possible_pairs(names, anagrams, 0.85) for i, j in zip(a, b, strict=True)]
+    assert not found
+    found = [(i, j) for a, b in similarity.possible_pairs(names, [n[1:] for n in names], 0.85) for i, j in zip(a, b, strict=True)]
+    assert {(i, i) for i in range(len(names))} <= set(found)
