@@ -91,3 +91,11 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(5, 5), (None, 3), (100, 99)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {i: 0 for i in range(1, 61)} | {100: 99}
+
+
+def test_no_table_is_held_whole_on_the_driver(spark, capsys):
+    docs = spark.createDataFrame([(i, f"some words of text {i % 7} and {i % 5}") for i in range(40)], "doc_id long, text string")
+    for found in (near_duplicate_groups(docs), drop_near_duplicates(docs)):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
