@@ -161,14 +161,20 @@ def revenue_by_customer_version(wh: w.Warehouse) -> DataFrame:
 def warehouse_reconciliation(src: Tables, wh: w.Warehouse, start: dt.date, end: dt.date) -> DataFrame:
     """Per order date of the range: source rows against stored facts and rejects, and revenue not loaded.
 
-    An order without lines counts as one source row, since it is stored as a reject.
+    An order without lines counts as one source row, since it is stored as a reject. The number of tasks
+    follows the number of order lines: each task's memory stays the same however many there are.
     """
     one, money = F.lit(1), "decimal(28,2)"
-    lines = src.order_lines.groupBy("order_id").agg(
+    tasks = src.order_lines.count() // LINES_PER_TASK + 1
+
+    def spread(df: DataFrame) -> DataFrame:
+        return df.repartition(tasks, "order_id") if tasks > 1 else df
+
+    lines = spread(src.order_lines.select("order_id", "quantity", "unit_price", "tax_rate")).groupBy("order_id").agg(
         F.count(one).alias("n"), F.sum(line_total_after_tax("quantity", "unit_price", "tax_rate")).alias("revenue")
     )
     orders = src.sales_orders.filter(F.col("order_date").between(F.lit(start), F.lit(end))).select("order_id", "order_date")
-    source = orders.join(lines, "order_id", "left").groupBy("order_date").agg(
+    source = spread(orders).join(lines, "order_id", "left").groupBy("order_date").agg(
         F.sum(F.coalesce("n", one)).alias("source_rows"), F.sum("revenue").cast(money).alias("source_revenue")
     )
     facts = wh.facts().groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("order_date")).agg(

@@ -77,6 +77,18 @@ def test_reload_clears_a_day_whose_lines_all_became_rejects(spark, sf001):
     assert full == loaded[1]
 
 
+def test_reconciliation_is_dealt_by_number_of_lines(spark, sf001, monkeypatch):
+    src = Tables(spark, sf001)
+    start, end = dt.date(2021, 3, 1), dt.date(2021, 3, 2)
+    wh = w.Warehouse(spark, new_work_dir(spark, "t_dealt"))
+    bf.run_backfill(src, wh, start, end)
+    want = bf.warehouse_reconciliation(src, wh, start, end).orderBy("order_date").collect()
+    monkeypatch.setattr(bf, "LINES_PER_TASK", 5000)
+    dealt = bf.warehouse_reconciliation(src, wh, start, end)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().toString()
+    assert dealt.orderBy("order_date").collect() == want and len(want) == 2
+
+
 def test_stop_before_the_facts_and_a_new_salesperson(spark, sf001, monkeypatch):
     src = Tables(spark, sf001)
     start, end = dt.date(2022, 5, 1), dt.date(2022, 5, 3)
