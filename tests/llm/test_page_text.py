@@ -82,6 +82,23 @@ def test_pages(spark):
     assert extract_page_text(docs.limit(0)).collect() == []
 
 
+def test_articles_are_compared_with_neighbouring_pages(spark):
+    def story(*articles):
+        return "<div>Site</div>" + "".join(f"<article>{''.join(f'<p>{x}</p>' for x in a)}</article>" for a in articles)
+
+    teaser, quoted = ["Most read", "Ten tips"], "A quoted paragraph"
+    rows = [
+        (0, "http://a.org/news/1", story(["One", quoted], teaser)),
+        (1, "http://a.org/news/2", story(["Two", quoted, "End"], teaser)),
+        (2, "http://b.org/1", f"<main><p>Back to top</p>{story(['Three'])}</main>"),
+        (3, "http://b.org/2", f"<main><p>Back to top</p>{story(['Four'])}</main>"),
+        (4, "http://c.org/1", story(["Copy"], teaser)),
+        (5, "http://c.org/2", story(["Copy"], teaser)),
+    ]
+    found = extract_page_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [f"One\n{quoted}", f"Two\n{quoted}\nEnd", "Three", "Four", "Copy\nMost read\nTen tips", "Copy\nMost read\nTen tips"]
+
+
 def test_forms_around_and_ids_inside_an_article():
     html = """<body><form id="aspnetForm"><nav>Menu</nav><article><h2 id="related-work">Related work</h2>
     <section id="search-algorithms"><p>Binary search.</p></section><div id="comments-section">Nice!</div>
